@@ -116,3 +116,90 @@ def regression_report_from_text(spark: SparkSession, path: str) -> DataFrame:
 def comma_records(spark: SparkSession, path: str) -> Parsed:
     return parse_comma_records(read_text_lines(spark, path), COMMA_FIELDS, required_numeric=[1, 2],
                                finite=True, id_cols=["file"])
+
+
+# --- Reference SQL (DuckDB dialect) over the same tables, used by the tests -----------------------
+
+# Java-style split on whitespace runs: trailing separators dropped, a blank line gives no pieces.
+_NUM = r"'^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$'"
+DELIVERY_RECORDS_SQL = f"""
+WITH t AS (
+  SELECT line_no, line, regexp_replace(line, '[ \\t\\n\\x0B\\f\\r]+$', '') AS s FROM delivery_lines
+), p AS (
+  SELECT line_no, CASE WHEN line <> '' AND s = '' THEN []::VARCHAR[]
+                       ELSE regexp_split_to_array(s, '[ \\t\\n\\x0B\\f\\r]+') END AS a
+  FROM t
+)
+SELECT line_no, a[1] AS region, CAST(a[2] AS DOUBLE) AS parcels, TRY_CAST(a[3] AS DOUBLE) AS truck_age,
+       CAST(a[4] AS DOUBLE) AS delivery_time
+FROM p
+WHERE len(a) = 4 AND regexp_matches(a[2], {_NUM}) AND regexp_matches(a[4], {_NUM})
+"""
+
+DELIVERY_MOMENTS_SQL = f"""
+SELECT regr_count(delivery_time, parcels) AS n, regr_avgx(delivery_time, parcels) AS mx,
+       regr_avgy(delivery_time, parcels) AS my, regr_sxx(delivery_time, parcels) AS sxx,
+       regr_syy(delivery_time, parcels) AS syy, regr_sxy(delivery_time, parcels) AS sxy,
+       sum(parcels * delivery_time) AS sxy0, sum(parcels * parcels) AS sxx0
+FROM ({DELIVERY_RECORDS_SQL})
+"""
+
+CORRELATION_ANGLE_SQL = f"""
+SELECT CAST(n AS BIGINT) AS n, r, degrees(acos(CASE WHEN r > 1 THEN 1 WHEN r < -1 THEN -1 ELSE r END)) AS angle,
+       r * r AS r2
+FROM (SELECT *, CASE WHEN sxx <> 0 AND syy <> 0 THEN sxy / sqrt(sxx * syy) END AS r FROM ({DELIVERY_MOMENTS_SQL}))
+"""
+
+SLOPE_INTERCEPT_SQL = f"""
+SELECT CAST(n AS BIGINT) AS n, slope, my - slope * mx AS intercept
+FROM (SELECT *, CASE WHEN sxx <> 0 THEN sxy / sxx END AS slope FROM ({DELIVERY_MOMENTS_SQL}))
+"""
+
+ORIGIN_SLOPE_SQL = f"""
+SELECT CAST(n AS BIGINT) AS n, b0 AS origin_slope, my - b0 * mx AS origin_offset
+FROM (SELECT *, CASE WHEN sxx0 <> 0 THEN sxy0 / sxx0 END AS b0 FROM ({DELIVERY_MOMENTS_SQL}))
+"""
+
+ANOVA_SQL = f"""
+SELECT CAST(n AS BIGINT) AS n,
+       CASE WHEN b IS NOT NULL THEN syy END AS sst, b * sxy AS ssr, greatest(syy - b * sxy, 0) AS sse,
+       greatest(syy - b * sxy, 0) / n AS mse, sqrt(greatest(syy - b * sxy, 0) / n) AS rmse
+FROM (SELECT *, CASE WHEN sxx <> 0 THEN sxy / sxx END AS b FROM ({DELIVERY_MOMENTS_SQL}))
+"""
+
+CENTRED_RESIDUALS_SQL = f"""
+WITH r AS ({DELIVERY_RECORDS_SQL}),
+     f AS (SELECT regr_sxy(delivery_time, parcels) / regr_sxx(delivery_time, parcels) AS b,
+                  avg(parcels) AS mx, avg(delivery_time) AS my FROM r)
+SELECT line_no, parcels AS x, delivery_time AS y, b * (parcels - mx) AS fit,
+       (delivery_time - my) - b * (parcels - mx) AS error
+FROM r, f
+"""
+
+REGRESSION_PER_REGION_SQL = f"""
+SELECT region, regr_count(delivery_time, parcels) AS n,
+       CASE WHEN regr_sxx(delivery_time, parcels) <> 0
+            THEN regr_sxy(delivery_time, parcels) / regr_sxx(delivery_time, parcels) END AS slope,
+       regr_avgy(delivery_time, parcels) - slope * regr_avgx(delivery_time, parcels) AS intercept,
+       CASE WHEN regr_sxx(delivery_time, parcels) <> 0 AND regr_syy(delivery_time, parcels) <> 0
+            THEN regr_sxy(delivery_time, parcels) ^ 2
+                 / (regr_sxx(delivery_time, parcels) * regr_syy(delivery_time, parcels)) END AS r2
+FROM ({DELIVERY_RECORDS_SQL})
+GROUP BY region
+"""
+
+SORTED_LINES_SQL = """
+SELECT row_number() OVER (ORDER BY line COLLATE "binary", line_no) AS pos, line_no, line FROM delivery_lines
+"""
+
+HOLDOUT_SCORES_SQL = f"""
+WITH r AS (
+  SELECT *, (('0x' || substr(md5('5043:' || line_no), 1, 8))::UBIGINT % 100) < 70 AS is_train
+  FROM ({DELIVERY_RECORDS_SQL})
+), f AS (
+  SELECT regr_slope(delivery_time, parcels) AS b, regr_intercept(delivery_time, parcels) AS a
+  FROM r WHERE is_train
+)
+SELECT line_no, parcels, delivery_time, a + b * parcels AS prediction, delivery_time - (a + b * parcels) AS residual
+FROM r, f WHERE NOT is_train
+"""

@@ -112,3 +112,68 @@ INVOICE_TYPES = [
 
 def cast_invoice_types(df: DataFrame) -> DataFrame:
     return df.select(*[F.col(c).cast(t).alias(c) for c, t in INVOICE_TYPES])
+
+
+# --- Reference SQL (DuckDB dialect) over the same tables, used by the tests -----------------------
+
+# Exact line cost in cents-precise decimals.
+_COST = "CAST(unit_price AS DECIMAL(18,2)) * CAST(quantity AS DECIMAL(12,0))"
+
+DAILY_SPEND_SQL = f"""
+SELECT customer_id,
+       date_trunc('day', invoice_date AT TIME ZONE 'UTC') AS window_start,
+       date_trunc('day', invoice_date AT TIME ZONE 'UTC') + INTERVAL 1 DAY AS window_end,
+       CAST(SUM({_COST}) AS DOUBLE) AS total_cost
+FROM invoice_lines
+GROUP BY 1, 2, 3
+"""
+
+LINE_COST_SQL = f"""
+SELECT customer_id, CAST({_COST} AS DOUBLE) AS total_cost, invoice_date AT TIME ZONE 'UTC' AS invoice_date
+FROM invoice_lines
+"""
+
+PROJECTED_COLUMNS_SQL = """
+SELECT customer_id, invoice_date AT TIME ZONE 'UTC' AS invoice_date, CAST(quantity AS DOUBLE) AS quantity, unit_price
+FROM invoice_lines
+"""
+
+TOP_LINE_COSTS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY c DESC, invoice_no, stock_code, arrived_at, customer_id NULLS LAST) AS INTEGER) AS rank,
+       invoice_no, stock_code, customer_id, invoice_date AT TIME ZONE 'UTC' AS invoice_date, quantity, unit_price,
+       CAST(c AS DOUBLE) AS line_cost
+FROM (SELECT *, {_COST} AS c FROM invoice_lines WHERE unit_price IS NOT NULL)
+QUALIFY rank <= 10
+"""
+
+RANKED_DAILY_SPEND_SQL = f"""
+SELECT row_number() OVER (ORDER BY total_cost DESC NULLS LAST, customer_id ASC NULLS LAST, window_start) AS pos,
+       customer_id, window_start, window_end, total_cost
+FROM ({DAILY_SPEND_SQL})
+"""
+
+DAILY_TOP_CUSTOMERS_SQL = f"""
+SELECT window_start,
+       CAST(row_number() OVER (PARTITION BY window_start ORDER BY total_cost DESC, customer_id ASC NULLS LAST) AS INTEGER) AS pos,
+       customer_id, total_cost
+FROM ({DAILY_SPEND_SQL})
+WHERE total_cost IS NOT NULL
+QUALIFY pos <= 3
+"""
+
+QUALITY_CHECKS_SQL = """
+WITH c AS (
+  SELECT count(*) FILTER (WHERE customer_id IS NULL) AS null_customer,
+         count(*) FILTER (WHERE unit_price IS NULL) AS null_price,
+         count(*) FILTER (WHERE unit_price = 0) AS zero_price,
+         count(*) FILTER (WHERE unit_price < 0) AS negative_price,
+         count(*) FILTER (WHERE starts_with(invoice_no, 'C')) AS cancellation,
+         count(*) FILTER (WHERE quantity < 0) AS negative_quantity,
+         count(*) FILTER (WHERE arrived_at > invoice_date + INTERVAL 24 HOUR) AS late,
+         count(*) FILTER (WHERE description IS NULL OR trim(description, ' ') = '') AS blank_description,
+         count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM invoice_lines)) AS repeated
+  FROM invoice_lines)
+SELECT "check", CAST(n AS BIGINT) AS n FROM c
+UNPIVOT (n FOR "check" IN (null_customer, null_price, zero_price, negative_price, cancellation,
+                            negative_quantity, late, blank_description, repeated))
+"""

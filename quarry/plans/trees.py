@@ -122,3 +122,63 @@ def regression_from_csv(spark: SparkSession, csv_dir: str, out_dir: str | None =
     typed = df.select(F.col("sample_id").cast("bigint"), *[F.col(c).cast("double") for c in FEATURES],
                       F.col(TARGET).cast("double"))
     return multiple_regression_report(spark, typed, out_dir)
+
+
+# --- Reference SQL (DuckDB dialect) over the same tables, used by the tests -----------------------
+
+_COMPLETE = "x1 IS NOT NULL AND x2 IS NOT NULL AND x3 IS NOT NULL AND y IS NOT NULL"
+
+CENTROIDS_SQL = f"""
+SELECT CASE WHEN grouping(category) = 1 THEN NULL ELSE category END AS category,
+       count(*) AS n, avg(x1) AS mean_x1, avg(x2) AS mean_x2, avg(x3) AS mean_x3, avg(y) AS mean_y
+FROM tree_samples WHERE {_COMPLETE}
+GROUP BY GROUPING SETS ((category), ())
+"""
+
+CENTROID_MIDPOINT_SQL = f"""
+SELECT (avg(x1) FILTER (WHERE category = 1) + avg(x1) FILTER (WHERE category = 0)) / 2 AS mid_x1,
+       (avg(x2) FILTER (WHERE category = 1) + avg(x2) FILTER (WHERE category = 0)) / 2 AS mid_x2,
+       (avg(x3) FILTER (WHERE category = 1) + avg(x3) FILTER (WHERE category = 0)) / 2 AS mid_x3
+FROM tree_samples WHERE {_COMPLETE}
+"""
+
+CENTERED_COLUMNS_SQL = """
+SELECT sample_id, x1 - avg(x1) OVER () AS x1_c, y - avg(y) OVER () AS y_c
+FROM tree_samples WHERE x1 IS NOT NULL AND y IS NOT NULL
+"""
+
+DOT_AND_NORMS_SQL = """
+SELECT count(*) AS n, sum(x1 * y) AS dot, sqrt(sum(x1 * x1)) AS norm_x1, sqrt(sum(y * y)) AS norm_y
+FROM tree_samples WHERE x1 IS NOT NULL AND y IS NOT NULL
+"""
+
+CATEGORY_ONE_SQL = "SELECT * FROM tree_samples WHERE category = 1"
+
+REGRESSION_PER_FEATURE_SQL = """
+WITH long AS (
+  SELECT feature, x, y FROM tree_samples
+  UNPIVOT (x FOR feature IN (x1, x2, x3, treetype))
+), m AS (
+  SELECT feature, regr_count(y, x) AS n, regr_avgx(y, x) AS mx, regr_avgy(y, x) AS my,
+         regr_sxx(y, x) AS sxx, regr_syy(y, x) AS syy, regr_sxy(y, x) AS sxy,
+         sum(x * y) FILTER (WHERE y IS NOT NULL) AS sxy0, sum(x * x) FILTER (WHERE y IS NOT NULL) AS sxx0
+  FROM long GROUP BY feature
+), f AS (
+  SELECT *, CASE WHEN sxx <> 0 THEN sxy / sxx END AS slope,
+         CASE WHEN sxx <> 0 AND syy <> 0 THEN sxy / sqrt(sxx * syy) END AS r,
+         CASE WHEN sxx0 <> 0 THEN sxy0 / sxx0 END AS origin_slope
+  FROM m
+)
+SELECT feature, CAST(n AS BIGINT) AS n, slope, my - slope * mx AS intercept, r,
+       degrees(acos(CASE WHEN r > 1 THEN 1 WHEN r < -1 THEN -1 ELSE r END)) AS angle, r * r AS r2,
+       syy AS sst, slope * sxy AS ssr, greatest(syy - slope * sxy, 0) AS sse,
+       sqrt(greatest(syy - slope * sxy, 0) / n) AS rmse,
+       origin_slope, my - origin_slope * mx AS origin_offset
+FROM f
+"""
+
+ASSEMBLED_FEATURES_SQL = """
+SELECT sample_id, [x1, x2, x3, treetype] AS features, y
+FROM tree_samples
+WHERE x1 IS NOT NULL AND x2 IS NOT NULL AND x3 IS NOT NULL AND treetype IS NOT NULL
+"""
