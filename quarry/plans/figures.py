@@ -94,3 +94,72 @@ def segment_entropy(spark: SparkSession, data_dir: str) -> DataFrame:
 def information_gain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gain of splitting card holders on residence."""
     return entropy.information_gain(holders(spark, data_dir), "residence", card_positive())
+
+
+# --- Reference SQL (DuckDB dialect) over the same tables, used by the tests -----------------------
+
+def _h(n: str, p: str) -> str:
+    """Binary entropy in bits of p positives among n, 0 for a pure or empty set."""
+    return (f"CASE WHEN {p} > 0 AND {p} < {n} THEN -({p}/{n})*log2({p}/{n}) "
+            f"- (({n}-{p})/{n})*log2(({n}-{p})/{n}) ELSE 0 END")
+
+
+CONTINGENCY_SQL = """
+SELECT 'head' AS feature, head AS value, label, count(*) AS n FROM figures GROUP BY head, label
+UNION ALL SELECT 'body', body, label, count(*) FROM figures GROUP BY body, label
+UNION ALL SELECT 'color', color, label, count(*) FROM figures GROUP BY color, label
+UNION ALL SELECT 'all', NULL, label, count(*) FROM figures GROUP BY label
+"""
+
+LABEL_ENTROPY_SQL = f"""
+SELECT n, n_pos, {_h('n', 'n_pos')} AS entropy
+FROM (SELECT count(*) AS n, count(*) FILTER (WHERE label = 'Y') AS n_pos FROM figures)
+"""
+
+
+def _gain_sql(feature: str) -> str:
+    return f"""
+SELECT '{feature}' AS feature,
+       (SELECT {_h('n', 'p')} FROM (SELECT count(*) AS n, count(*) FILTER (WHERE label = 'Y') AS p FROM figures))
+         AS entropy_before,
+       sum(n * {_h('n', 'p')}) / sum(n) AS entropy_after
+FROM (SELECT {feature}, count(*) AS n, count(*) FILTER (WHERE label = 'Y') AS p FROM figures GROUP BY {feature})
+"""
+
+
+GAIN_PER_FEATURE_SQL = (
+    "SELECT feature, entropy_before, entropy_after, entropy_before - entropy_after AS gain FROM ("
+    + " UNION ALL ".join(_gain_sql(f) for f in ["head", "body", "color"]) + ")")
+
+
+def _nested_sql(second: str) -> str:
+    return f"""
+SELECT '{second}' AS second,
+       (SELECT sum(n * {_h('n', 'p')}) / sum(n)
+          FROM (SELECT body, count(*) AS n, count(*) FILTER (WHERE label = 'Y') AS p FROM figures GROUP BY body))
+         AS entropy_before,
+       sum(n * {_h('n', 'p')}) / sum(n) AS entropy_after
+FROM (SELECT body, {second}, count(*) AS n, count(*) FILTER (WHERE label = 'Y') AS p
+      FROM figures GROUP BY body, {second})
+"""
+
+
+NESTED_GAIN_SQL = (
+    "SELECT second, entropy_before, entropy_after, entropy_before - entropy_after AS gain FROM ("
+    + " UNION ALL ".join(_nested_sql(s) for s in ["head", "color"]) + ")")
+
+SEGMENT_ENTROPY_SQL = f"""
+SELECT residence, n, n_pos, n / sum(n) OVER () AS weight, {_h('n', 'n_pos')} AS entropy
+FROM (SELECT residence, count(*) AS n, count(*) FILTER (WHERE label = 1) AS n_pos
+      FROM card_holders GROUP BY residence)
+"""
+
+INFORMATION_GAIN_SQL = f"""
+WITH s AS (SELECT residence, count(*) AS n, count(*) FILTER (WHERE label = 1) AS p
+           FROM card_holders GROUP BY residence),
+     t AS (SELECT sum(n) AS n, sum(p) AS p FROM s)
+SELECT (SELECT {_h('n', 'p')} FROM t) AS entropy_before,
+       sum(n * {_h('n', 'p')}) / sum(n) AS entropy_after,
+       (SELECT {_h('n', 'p')} FROM t) - sum(n * {_h('n', 'p')}) / sum(n) AS gain
+FROM s
+"""

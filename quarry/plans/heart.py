@@ -124,6 +124,41 @@ def logistic_from_csv(spark: SparkSession, csv_dir: str) -> DataFrame:
                                  "b_age double, intercept double, n bigint")
 
 
+# --- Reference SQL (DuckDB dialect) over the same tables, used by the tests -----------------------
+
+_NUM = r"'^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$|^[+-]?(NaN|Infinity)$'"
+HEART_RECORDS_SQL = f"""
+WITH t AS (
+  SELECT line_no, line, regexp_replace(line, '[ \\t\\n\\x0B\\f\\r]+$', '') AS s FROM chd_lines
+), p AS (
+  SELECT line_no, CASE WHEN line <> '' AND s = '' THEN []::VARCHAR[]
+                       ELSE regexp_split_to_array(s, '[ \\t\\n\\x0B\\f\\r]+') END AS a
+  FROM t
+)
+SELECT line_no, CAST(a[1] AS DOUBLE) AS "group", CAST(a[2] AS DOUBLE) AS age, CAST(a[3] AS DOUBLE) AS label
+FROM p
+WHERE len(a) = 3 AND regexp_matches(a[1], {_NUM}) AND regexp_matches(a[2], {_NUM})
+  AND regexp_matches(a[3], {_NUM})
+"""
+
+LABEL_INDEX_SQL = f"""
+SELECT label, count(*) AS n,
+       CAST(row_number() OVER (ORDER BY count(*) DESC, CAST(label AS VARCHAR)) - 1 AS INTEGER) AS "index"
+FROM ({HEART_RECORDS_SQL}) GROUP BY label
+"""
+
+SEEDED_SPLIT_SQL = f"""
+SELECT line_no, (('0x' || substr(md5('5043:' || line_no), 1, 8))::UBIGINT % 100) < 70 AS is_train
+FROM ({HEART_RECORDS_SQL})
+"""
+
+GROUP_RATES_SQL = f"""
+SELECT "group", count(*) AS n, count(*) FILTER (WHERE label = 1) AS n_pos,
+       count(*) FILTER (WHERE label = 1) / count(*) AS rate
+FROM ({HEART_RECORDS_SQL}) GROUP BY "group"
+"""
+
+
 def csv_records(spark: SparkSession, csv_dir: str) -> DataFrame:
     """The headerless CSV records as typed columns Group int, Age double, label int."""
     df = read_csv_named(spark, csv_dir, ["Group", "Age", "label"])
