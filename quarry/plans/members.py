@@ -97,6 +97,85 @@ def graph_subgraph_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.two_hop_paths(v, e)
 
 
+# --- Reference SQL (DuckDB dialect) over the same tables, used by the tests -----------------------
+
+MEMBER_EDGES_SQL = """
+SELECT l.* FROM member_links l
+WHERE l.src IN (SELECT member_id FROM members) AND l.dst IN (SELECT member_id FROM members)
+"""
+
+EDGE_TRIPLETS_SQL = """
+SELECT l.src, l.dst, l.relationship, s.name AS src_name, s.age AS src_age, d.name AS dst_name, d.age AS dst_age
+FROM member_links l JOIN members s ON s.member_id = l.src JOIN members d ON d.member_id = l.dst
+"""
+
+FOLLOW_COUNT_SQL = "SELECT count(*) AS n FROM member_links WHERE relationship = 'follow'"
+IN_DEGREES_SQL = "SELECT dst AS id, count(*) AS in_degree FROM member_links GROUP BY dst"
+OUT_DEGREES_SQL = "SELECT src AS id, count(*) AS out_degree FROM member_links GROUP BY src"
+MIN_AGE_SQL = "SELECT min(age) AS min_age FROM members"
+
+SUBGRAPH_COUNTS_SQL = """
+SELECT (SELECT count(*) FROM members WHERE age > 30) AS vertices,
+       (SELECT count(*) FROM member_links WHERE relationship = 'friend') AS edges
+"""
+
+TWO_HOP_YOUNGER_FIRST_SQL = f"""
+WITH e AS ({MEMBER_EDGES_SQL})
+SELECT e1.src AS x, e1.dst AS y, e2.dst AS z, count(*) AS paths
+FROM e e1 JOIN e e2 ON e2.src = e1.dst
+JOIN members mx ON mx.member_id = e1.src JOIN members my ON my.member_id = e1.dst
+WHERE mx.age < my.age
+GROUP BY 1, 2, 3
+"""
+
+MUTUAL_PAIRS_SQL = f"""
+WITH e AS ({MEMBER_EDGES_SQL})
+SELECT e1.src AS a, e1.dst AS b, count(*) AS matches
+FROM e e1 JOIN e e2 ON e2.src = e1.dst AND e2.dst = e1.src
+JOIN members mb ON mb.member_id = e1.dst
+WHERE mb.age > 30
+GROUP BY 1, 2
+"""
+
+SUBGRAPH_PATHS_SQL = """
+WITH v AS (SELECT member_id FROM members WHERE age > 30),
+     e AS (SELECT * FROM member_links WHERE relationship = 'friend'
+           AND src IN (SELECT member_id FROM v) AND dst IN (SELECT member_id FROM v))
+SELECT e1.src AS x, e1.dst AS y, e2.dst AS z, count(*) AS paths
+FROM e e1 JOIN e e2 ON e2.src = e1.dst
+GROUP BY 1, 2, 3
+"""
+
+
+def _pagerank_sql(rounds: int, reset: float) -> str:
+    """Unrolled PageRank: one CTE per round over weighted member edges."""
+    ctes = [
+        f"e AS (SELECT src, dst, count(*) AS m FROM ({MEMBER_EDGES_SQL}) GROUP BY 1, 2)",
+        "o AS (SELECT src, sum(m) AS out FROM e GROUP BY 1)",
+        "w AS (SELECT e.src, e.dst, e.m / o.out AS w FROM e JOIN o USING (src))",
+        "r0 AS (SELECT member_id AS id, 1.0::DOUBLE AS rank FROM members)",
+    ]
+    for i in range(1, rounds + 1):
+        ctes.append(
+            f"r{i} AS (SELECT v.id, {reset} + {1 - reset} * coalesce(c.s, 0) AS rank FROM r{i - 1} v LEFT JOIN "
+            f"(SELECT w.dst AS id, sum(r.rank * w.w) AS s FROM w JOIN r{i - 1} r ON r.id = w.src GROUP BY 1) c "
+            f"USING (id))")
+    return ("WITH " + ",\n".join(ctes)
+            + f"\nSELECT id, rank * (SELECT count(*) FROM r{rounds}) / (SELECT sum(rank) FROM r{rounds}) AS rank "
+            f"FROM r{rounds}")
+
+
+PAGERANK_SQL = _pagerank_sql(ROUNDS, RESET)
+
+PAGERANK_TOP_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY p.rank DESC, p.id) AS INTEGER) AS pos, p.id, m.name, p.rank
+FROM ({PAGERANK_SQL}) p JOIN members m ON m.member_id = p.id
+QUALIFY pos <= 10
+"""
+
+MEMBER_NAMES_SQL = "SELECT member_id, name FROM members"
+
+
 def parquet_sink(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """member_id and name written as a Parquet folder (replaced on rerun) and read back."""
     out = out_dir or work_dir(spark, "members") + "/members"
