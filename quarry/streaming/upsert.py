@@ -3,24 +3,27 @@
 Each micro-batch (one arrival-day file) is handled in ``foreachBatch``:
 
 1. Arrival days already recorded in the ledger are skipped, so re-delivering a
-   day changes nothing.
-2. The remaining lines are reduced to daily spend and stored as that batch's
-   delta (an overwrite keyed by batch id, so a replayed batch rewrites the
-   same delta instead of adding a second one).
-3. Every (customer, day) key the batch touched is merged into the target:
-   its total becomes the sum of all recorded deltas for that key, i.e. the old
-   total plus the batch total (null plus a value is the value), and new keys
-   are inserted. Only the touched day partitions of the target are rewritten
-   (dynamic partition overwrite), so a batch costs in proportion to the days
+   day changes nothing. The ledger holds one row per arrival day; it is read
+   once per run and kept on the driver as a set of dates, which is bounded by
+   the calendar, not by the data.
+2. The remaining lines are reduced to daily spend for the batch (a partial
+   aggregation, so the batch shrinks to one row per customer-day).
+3. The target table is partitioned by UTC window day. Only the partitions the
+   batch touches are read (static partition pruning), full-outer-joined with
+   the batch totals on the null-safe key (customer_id, window_start): a key
+   already present gets the batch total added (null plus a value is the
+   value), a new key is inserted. The merged partitions replace the old ones
+   by dynamic partition overwrite, so a batch costs in proportion to the days
    it touches, not to the table.
-4. The batch's arrival days are added to the ledger.
-
-Because steps 2 and 3 are recomputations from stored deltas, a crash at any
-point and a replay of the batch leave the same table.
+4. Every rewritten partition carries the id of the batch that wrote it. A
+   batch replayed after a crash finds its id on the partitions it already
+   merged and leaves them alone, so a crash at any point leaves the same table.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,47 +32,81 @@ from quarry.operators import relational as rel
 from quarry.streaming.ingest import utc_day
 from quarry.streaming.jobs import drain
 
-
-def _read_if_present(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The Parquet table at ``path``, or an empty one with ``schema`` before its first write."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+KEY = ["customer_id", "window_start"]
 
 
 class DailySpendTable:
-    """A (customer_id, window_start) keyed daily-spend table with a delta store and a ledger."""
+    """A (customer_id, window_start) keyed daily-spend table with an arrival-day ledger."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.target = f"{root}/target"
-        self.deltas = f"{root}/deltas"
         self.ledger = f"{root}/ledger"
-
-    def applied_days(self) -> DataFrame:
-        """Arrival days already merged (one row per day, so its size is bounded by the calendar)."""
-        ledger = _read_if_present(self.spark, self.ledger, "arrival_day date, batch_id bigint")
-        return ledger.select("arrival_day").distinct()
+        self._applied: set[dt.date] | None = None
+
+    def applied_days(self) -> set[dt.date]:
+        if self._applied is None:
+            try:
+                rows = self.spark.read.parquet(self.ledger).select("arrival_day").distinct().collect()
+                self._applied = {r["arrival_day"] for r in rows}
+            except AnalysisException:
+                self._applied = set()
+        return self._applied
+
+    def _partitions(self, days: list[dt.date]) -> DataFrame | None:
+        try:
+            target = self.spark.read.parquet(self.target)
+        except AnalysisException:
+            return None
+        return target.where(F.col("window_day").isin(days))
 
     def apply_batch(self, lines: DataFrame, batch_id: int) -> None:
-        spark = self.spark
         lines = lines.withColumn("arrival_day", utc_day(F.col("arrived_at")))
-        fresh = lines.join(F.broadcast(self.applied_days()), "arrival_day", "left_anti")
-        days = fresh.select("arrival_day").distinct()
-        delta = rel.daily_spend(fresh).withColumn("batch_id", F.lit(batch_id))
-        (delta.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(self.deltas))
-        this_batch = spark.read.parquet(self.deltas).where(F.col("batch_id") == batch_id)
-        touched = this_batch.select(utc_day(F.col("window_start")).alias("window_day")).distinct()
-        all_deltas = spark.read.parquet(self.deltas).withColumn("window_day", utc_day(F.col("window_start")))
-        merged = (all_deltas.join(F.broadcast(touched), "window_day", "left_semi")
-                  .groupBy("customer_id", "window_start", "window_end", "window_day")
-                  .agg(F.sum("total_cost").alias("total_cost")))
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        applied = self.applied_days()
+        if applied:
+            lines = lines.where(~F.col("arrival_day").isin(sorted(applied)))
+        totals = (rel.daily_spend(lines).withColumn("window_day", utc_day(F.col("window_start")))
+                  .persist())
+        try:
+            touched = sorted(r["window_day"] for r in totals.select("window_day").distinct().collect())
+            arrivals = sorted(r["arrival_day"] for r in lines.select("arrival_day").distinct().collect())
+            if touched:
+                self._merge(totals, touched, batch_id)
+            if arrivals:
+                self.spark.createDataFrame([(d, batch_id) for d in arrivals], "arrival_day date, batch_id long") \
+                    .write.mode("append").parquet(self.ledger)
+                applied.update(arrivals)
+        finally:
+            totals.unpersist()
+
+    def _merge(self, totals: DataFrame, touched: list[dt.date], batch_id: int) -> None:
+        old = self._partitions(touched)
+        if old is not None:
+            done = {r["window_day"] for r in old.where(F.col("applied_batch") >= batch_id)
+                    .select("window_day").distinct().collect()}
+            if done:
+                # A replay: these partitions already hold this batch.
+                totals = totals.where(~F.col("window_day").isin(sorted(done)))
+                old = old.where(~F.col("window_day").isin(sorted(done)))
+            o = old.select(*KEY, F.col("window_end").alias("o_end"), F.col("total_cost").alias("o_total"),
+                           F.col("window_day").alias("o_day"))
+            b = totals.select(*KEY, F.col("window_end").alias("b_end"), F.col("total_cost").alias("b_total"),
+                              F.col("window_day").alias("b_day"))
+            cond = (o["customer_id"].eqNullSafe(b["customer_id"])) & (o["window_start"] == b["window_start"])
+            joined = o.join(b, cond, "full_outer")
+            merged = joined.select(
+                F.coalesce(o["customer_id"], b["customer_id"]).alias("customer_id"),
+                F.coalesce(o["window_start"], b["window_start"]).alias("window_start"),
+                F.coalesce(F.col("o_end"), F.col("b_end")).alias("window_end"),
+                F.when(F.col("o_total").isNull(), F.col("b_total"))
+                 .when(F.col("b_total").isNull(), F.col("o_total"))
+                 .otherwise(F.col("o_total") + F.col("b_total")).alias("total_cost"),
+                F.coalesce(F.col("o_day"), F.col("b_day")).alias("window_day"))
+        else:
+            merged = totals.select(*KEY, "window_end", "total_cost", "window_day")
+        (merged.withColumn("applied_batch", F.lit(batch_id).cast("long"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("window_day").parquet(self.target))
-        (days.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(self.ledger))
 
     def read(self) -> DataFrame:
         return self.spark.read.parquet(self.target).select(
