@@ -65,33 +65,32 @@ class DailySpendTable:
         applied = self.applied_days()
         if applied:
             lines = lines.where(~F.col("arrival_day").isin(sorted(applied)))
-        totals = (rel.daily_spend(lines).withColumn("window_day", utc_day(F.col("window_start")))
-                  .persist())
-        try:
-            touched = sorted(r["window_day"] for r in totals.select("window_day").distinct().collect())
-            arrivals = sorted(r["arrival_day"] for r in lines.select("arrival_day").distinct().collect())
-            if touched:
-                self._merge(totals, touched, batch_id)
-            if arrivals:
-                self.spark.createDataFrame([(d, batch_id) for d in arrivals], "arrival_day date, batch_id long") \
-                    .write.mode("append").parquet(self.ledger)
-                applied.update(arrivals)
-        finally:
-            totals.unpersist()
+        # (arrival day, invoice day) pairs: bounded by the calendar, read back as a small list.
+        pairs = (lines.select("arrival_day", utc_day(F.col("invoice_date")).alias("window_day"))
+                 .distinct().collect())
+        if not pairs:
+            return
+        touched = sorted({r["window_day"] for r in pairs if r["window_day"] is not None})
+        arrivals = sorted({r["arrival_day"] for r in pairs})
+        totals = rel.daily_spend(lines).withColumn("window_day", utc_day(F.col("window_start")))
+        if touched:
+            self._merge(totals, touched, batch_id)
+        self.spark.createDataFrame([(d, batch_id) for d in arrivals], "arrival_day date, batch_id long") \
+            .write.mode("append").parquet(self.ledger)
+        applied.update(arrivals)
 
     def _merge(self, totals: DataFrame, touched: list[dt.date], batch_id: int) -> None:
         old = self._partitions(touched)
         if old is not None:
-            done = {r["window_day"] for r in old.where(F.col("applied_batch") >= batch_id)
-                    .select("window_day").distinct().collect()}
-            if done:
-                # A replay: these partitions already hold this batch.
-                totals = totals.where(~F.col("window_day").isin(sorted(done)))
-                old = old.where(~F.col("window_day").isin(sorted(done)))
+            # A partition already written by this batch id is a replay: keep it, add nothing.
+            # One row per touched day, so the broadcast is bounded by the calendar.
+            marks = F.broadcast(old.groupBy("window_day").agg(
+                (F.max("applied_batch") >= batch_id).alias("done")))
             o = old.select(*KEY, F.col("window_end").alias("o_end"), F.col("total_cost").alias("o_total"),
                            F.col("window_day").alias("o_day"))
-            b = totals.select(*KEY, F.col("window_end").alias("b_end"), F.col("total_cost").alias("b_total"),
-                              F.col("window_day").alias("b_day"))
+            b = (totals.join(marks, "window_day", "left").where(F.coalesce(F.col("done"), F.lit(False)) == F.lit(False))
+                 .select(*KEY, F.col("window_end").alias("b_end"), F.col("total_cost").alias("b_total"),
+                         F.col("window_day").alias("b_day")))
             cond = (o["customer_id"].eqNullSafe(b["customer_id"])) & (o["window_start"] == b["window_start"])
             joined = o.join(b, cond, "full_outer")
             merged = joined.select(
