@@ -50,21 +50,38 @@ def java_trim(text: Column | str) -> Column:
     return F.regexp_replace(col_(text), "^[\\x00-\\x20]+|[\\x00-\\x20]+$", "")
 
 
+_WRAP = 4294967296  # 2^32
+
+
+def _fold_code_point(h: Column, cp: Column) -> Column:
+    """One step of the hash for a code point: one UTF-16 unit below U+10000, else a surrogate pair."""
+    above = cp - 65536
+    high = F.lit(55296) + F.shiftright(above, 10)   # 0xD800 + top ten bits
+    low = F.lit(56320) + (above % 1024)              # 0xDC00 + bottom ten bits
+    return (F.when(cp < 65536, (h * 31 + cp) % _WRAP)
+            .otherwise(((h * 31 + high) * 31 + low) % _WRAP))
+
+
 def jvm_string_hash(text: Column | str) -> Column:
     """Java ``String.hashCode`` as an int: h = 31·h + u over UTF-16 units, wrapping at 32 bits.
 
-    Units come from the UTF-16BE encoding, four hex digits each; the fold runs
-    in bigint modulo 2^32 and is mapped back to the signed range at the end.
+    Code points come from ``ascii`` of each one-character substring; a code
+    point above U+FFFF contributes its two surrogate units. The fold runs in
+    bigint modulo 2^32 and is mapped back to the signed range at the end.
     """
-    units = F.transform(
-        F.regexp_extract_all(F.hex(F.encode(col_(text), "UTF-16BE")), F.lit("(.{4})"), 1),
-        lambda u: F.conv(u, 16, 10).cast("bigint"),
-    )
-    folded = F.aggregate(units, F.lit(0).cast("bigint"),
-                         lambda h, u: (h * 31 + u) % F.lit(4294967296))
-    return F.when(folded >= 2147483648, folded - F.lit(4294967296)).otherwise(folded).cast("int")
+    t = col_(text)
+    # An empty string gives the single code point 0 (ascii of ''), whose fold is 0 as required.
+    n = F.greatest(F.char_length(t), F.lit(1))
+    code_points = F.transform(F.sequence(F.lit(1), n), lambda i: F.ascii(F.substring(t, i, 1)).cast("bigint"))
+    folded = F.aggregate(code_points, F.lit(0).cast("bigint"), _fold_code_point)
+    # Map [0, 2^32) to the signed range with one reference to the fold, so it is evaluated once.
+    return ((folded + 2147483648) % _WRAP - 2147483648).cast("int")
 
 
 def hash_bucket(text: Column | str, num_buckets: int) -> Column:
-    """|hashCode| mod num_buckets, with the absolute value taken in 64 bits."""
-    return (F.abs(jvm_string_hash(text).cast("bigint")) % num_buckets).cast("int")
+    """|hashCode| mod num_buckets, with the absolute value taken in 64 bits.
+
+    The result is made non-nullable so the optimizer does not add an inferred
+    not-null filter that would evaluate the hash a second time.
+    """
+    return F.coalesce((F.abs(jvm_string_hash(text).cast("bigint")) % num_buckets).cast("int"), F.lit(0))
