@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarry.operators.skew import hot_keys, salted_join
 from quarry.session import checkpoint_root
 
 
@@ -69,7 +70,9 @@ def two_hop_paths(vertices: DataFrame, edges: DataFrame, keep: Column | None = N
           .select(F.col("src").alias("x"), F.col("dst").alias("y"), F.col("m").alias("m1"),
                   f"x_{attr}", f"y_{attr}"))
     e2 = m.select(F.col("src").alias("y"), F.col("dst").alias("z"), F.col("m").alias("m2"))
-    paths = e1.join(e2, "y")
+    # Widely followed vertices make y a hot key on the e1 side; split them over salted tasks.
+    hot = hot_keys(edges.select(F.col("dst").alias("y")), ["y"])
+    paths = salted_join(e1, e2, ["y"], hot=hot)
     if keep is not None:
         paths = paths.where(keep)
     return paths.select("x", "y", "z", (F.col("m1") * F.col("m2")).alias("paths"))

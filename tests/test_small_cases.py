@@ -244,3 +244,14 @@ def test_single_space_split_cases(spark):
     df = spark.createDataFrame([(k,) for k in cases], "value string")
     got = {r["value"]: r["w"] for r in df.select("value", split_single_space("value").alias("w")).collect()}
     assert got == cases
+
+
+def test_salted_join_matches_plain_join(spark):
+    from quarry.operators.skew import salted_join
+    # A key holding most rows on the big side, plus cold keys and a key missing on one side.
+    big = spark.createDataFrame([(1, i) for i in range(300)] + [(2, 5), (3, 6), (4, 7)], "k int, a int")
+    small = spark.createDataFrame([(1, 10), (1, 11), (2, 20), (5, 50)], "k int, b int")
+    salted = salted_join(big, small, ["k"], buckets=4, hot_fraction=0.1, min_rows=10)
+    plain = big.join(small, "k")
+    key = lambda r: (r["k"], r["a"], r["b"])
+    assert sorted(map(key, salted.collect())) == sorted(map(key, plain.collect()))
