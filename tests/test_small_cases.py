@@ -246,6 +246,27 @@ def test_single_space_split_cases(spark):
     assert got == cases
 
 
+def test_global_positions_are_dense_across_partitions(spark):
+    from quarry.operators.ordering import with_global_position
+    rows = [(i, f"t{i % 37:03d}") for i in range(2000)]
+    df = spark.createDataFrame(rows, "id long, text string").repartition(9)
+    got = with_global_position(df, [F.col("text").asc(), F.col("id").asc()], "pos").collect()
+    by_pos = sorted(got, key=lambda r: r["pos"])
+    assert [r["pos"] for r in by_pos] == list(range(1, 2001))
+    assert [(r["text"], r["id"]) for r in by_pos] == sorted((t, i) for i, t in rows)
+
+
+def test_query_side_over_the_broadcast_bound_is_chunked(spark, people):
+    queries = spark.createDataFrame([(100 + i, 30.0 + i, 40.0 + i, 2.0) for i in range(7)],
+                                    "prospect_id long, age double, income double, cards double")
+    h = people.select("holder_id", "label", *[F.col(c).alias(f"h_{c}") for c in ["age", "income", "cards"]])
+    one = neighbors.pair_with_queries(h, queries, "prospect_id", max_broadcast=100)
+    chunked = neighbors.pair_with_queries(h, queries, "prospect_id", max_broadcast=2)
+    key = lambda r: (r["prospect_id"], r["holder_id"])
+    assert sorted(map(key, chunked.collect())) == sorted(map(key, one.collect()))
+    assert chunked.count() == 7 * 5
+
+
 def test_salted_join_matches_plain_join(spark):
     from quarry.operators.skew import salted_join
     # A key holding most rows on the big side, plus cold keys and a key missing on one side.
