@@ -80,12 +80,17 @@ def logreg_predict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def auc_row(spark: SparkSession, scored: DataFrame, label: str) -> DataFrame:
     """n_pos, n_neg and both ROC areas (hard predictions and probabilities) as one row."""
-    n_pos, n_neg = models.class_counts(scored, label)
-    if n_pos and n_neg:
-        hard = models.roc_auc(scored, label, "prediction")
-        soft = models.roc_auc(scored, label, "probability")
-    else:
-        hard = soft = None
+    # Three passes read the scores; keep the three narrow columns instead of re-parsing the text.
+    scored = scored.select(label, "prediction", "probability").persist()
+    try:
+        n_pos, n_neg = models.class_counts(scored, label)
+        if n_pos and n_neg:
+            hard = models.roc_auc(scored, label, "prediction")
+            soft = models.roc_auc(scored, label, "probability")
+        else:
+            hard = soft = None
+    finally:
+        scored.unpersist()
     return spark.createDataFrame([(n_pos, n_neg, hard, soft)],
                                  "n_pos bigint, n_neg bigint, auc_hard double, auc_score double")
 
@@ -97,15 +102,20 @@ def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chd_logistic_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Index the label by frequency, split 70/30, fit on group and age, score the holdout."""
-    rec = _split_records(spark, data_dir)
-    index = models.frequency_index(rec, "label")
-    indexed = models.apply_index(rec, index, "label", "label_index")
-    train = indexed.where("is_train")
-    test = indexed.where(~F.col("is_train"))
-    model = models.fit_logistic(train, FEATURES, "label_index")
-    scored = models.logistic_scores(model, test, FEATURES, ["line_no"], "label_index")
-    n_train = train.count()
-    auc = auc_row(spark, scored, "label_index").first()
+    # The parsed records are read by several passes (index, fit, counts, scoring); keep the
+    # narrow numeric table rather than re-parsing the text each time.
+    rec = _split_records(spark, data_dir).persist()
+    try:
+        index = models.frequency_index(rec, "label")
+        indexed = models.apply_index(rec, index, "label", "label_index")
+        train = indexed.where("is_train")
+        test = indexed.where(~F.col("is_train"))
+        model = models.fit_logistic(train, FEATURES, "label_index")
+        scored = models.logistic_scores(model, test, FEATURES, ["line_no"], "label_index")
+        n_train = train.count()
+        auc = auc_row(spark, scored, "label_index").first()
+    finally:
+        rec.unpersist()
     n_test = auc["n_pos"] + auc["n_neg"]
     coef = model.coefficients.toArray()
     return spark.createDataFrame(
