@@ -47,7 +47,11 @@ def parse_records(lines: DataFrame, text_col: str, id_cols: list[str], pieces: C
     the piece indexes that must be numbers for the line to be good.
     """
     n = len(fields)
-    split = lines.select(*[F.col(c) for c in id_cols], F.col(text_col), pieces.alias("_p"))
+    # The pieces come out of a one-element outer explode: a filter on a generated column
+    # cannot be pushed below the generator, so the split runs once per line instead of
+    # being copied into every test of the filter.
+    split = lines.select(*[F.col(c) for c in id_cols], F.col(text_col),
+                         F.explode_outer(F.array(pieces)).alias("_p"))
     good_cond = F.size("_p") == n
     for i in required_numeric:
         good_cond = good_cond & is_number(F.get(F.col("_p"), i), finite)
