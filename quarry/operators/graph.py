@@ -109,12 +109,15 @@ def pagerank(vertices: DataFrame, edges: DataFrame, reset: float = 0.01, rounds:
     """
     spark = vertices.sparkSession
     checkpoint_root(spark)
-    v = vertices.select(F.col(vid).alias("id")).distinct()
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Vertex ids and weighted edges are computed once and kept, hash-partitioned the same
+    # way, in the shared checkpoint folder: no round re-reads or re-deduplicates the sources.
+    v = vertices.select(F.col(vid).alias("id")).distinct().repartition(parts, "id").checkpoint(eager=True)
     m = edge_multiplicity(member_edges(vertices, edges, vid))
     out = m.groupBy("src").agg(F.sum("m").alias("out"))
     w = (m.join(out, "src").select("src", "dst", (F.col("m") / F.col("out")).alias("w"))
-         .repartition("src").checkpoint(eager=True))
-    ranks = v.select("id", F.lit(1.0).alias("rank")).checkpoint(eager=True)
+         .repartition(parts, "src").checkpoint(eager=True))
+    ranks = v.select("id", F.lit(1.0).alias("rank"))
     for i in range(1, rounds + 1):
         contrib = (w.join(ranks.withColumnRenamed("id", "src"), "src")
                    .groupBy(F.col("dst").alias("id"))

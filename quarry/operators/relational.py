@@ -155,9 +155,10 @@ QUALITY_CHECKS = [
 def invoice_quality_report(invoices: DataFrame, late_hours: int = 24) -> DataFrame:
     """Rows meeting each data-quality check, every row counted.
 
-    Eight checks are row predicates and share one aggregate pass. ``repeated``
-    (rows minus distinct rows) needs a grouping on all columns; partial
-    aggregation collapses exact repeats inside each task before the shuffle.
+    One scan: rows are grouped on all columns (partial aggregation collapses
+    exact repeats inside each task before the shuffle, so a heavily repeated
+    row costs one row per task), and every check is then a sum of group sizes
+    over the groups that meet it. ``repeated`` is Σ(size − 1).
     """
     late_us = late_hours * 3600 * 1_000_000
     lateness = F.unix_micros("arrived_at") - F.unix_micros("invoice_date")
@@ -171,9 +172,10 @@ def invoice_quality_report(invoices: DataFrame, late_hours: int = 24) -> DataFra
         "late": lateness > late_us,
         "blank_description": F.col("description").isNull() | (F.trim("description") == ""),
     }
-    per_row = invoices.agg(*[F.count_if(F.coalesce(p, F.lit(False))).alias(k) for k, p in predicates.items()])
-    row_checks = per_row.unpivot([], list(predicates), "check", "n")
-    repeats = (invoices.groupBy(*invoices.columns).agg(F.count(F.lit(1)).alias("c"))
-               .agg(F.coalesce(F.sum(F.col("c") - 1), F.lit(0)).alias("n"))
-               .select(F.lit("repeated").alias("check"), F.col("n").cast("bigint").alias("n")))
-    return row_checks.select("check", F.col("n").cast("bigint").alias("n")).unionByName(repeats)
+    groups = invoices.groupBy(*invoices.columns).agg(F.count(F.lit(1)).alias("_c"))
+    sums = [F.coalesce(F.sum(F.when(F.coalesce(p, F.lit(False)), F.col("_c"))), F.lit(0)).alias(k)
+            for k, p in predicates.items()]
+    sums.append(F.coalesce(F.sum(F.col("_c") - 1), F.lit(0)).alias("repeated"))
+    totals = groups.agg(*sums)
+    return (totals.unpivot([], QUALITY_CHECKS, "check", "n")
+            .select("check", F.col("n").cast("bigint").alias("n")))
