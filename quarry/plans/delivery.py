@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators import stats
+from quarry.operators import models, stats
 from quarry.operators.models import seeded_split
 from quarry.operators.ordering import with_global_position
 from quarry.sources.tables import read_table
@@ -92,6 +92,20 @@ def delivery_time_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
             .withColumn("residual", F.col("delivery_time") - F.col("prediction")))
 
 
+def linreg_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same 70/30 holdout fitted with MLlib's linear regression and scored with ``transform``.
+
+    Equal to ``delivery_time_holdout`` up to rounding; it shows the model-object
+    path (fit on the training split, transform the held-out split).
+    """
+    rec = seeded_split(records(spark, data_dir), "line_no")
+    model = models.fit_linear(rec.where("is_train"), ["parcels"], "delivery_time")
+    test = models.assemble_features(rec.where(~F.col("is_train")), ["parcels"])
+    return (model.transform(test)
+            .select("line_no", "parcels", "delivery_time", "prediction")
+            .withColumn("residual", F.col("delivery_time") - F.col("prediction")))
+
+
 def holdout_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The slope and intercept behind the holdout scores, as a one-row table."""
     slope, intercept = fit_on_training(seeded_split(records(spark, data_dir), "line_no"))
