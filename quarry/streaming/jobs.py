@@ -16,6 +16,7 @@ of (customer, day) or distinct-word groups, not with the rows.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -54,6 +55,39 @@ def csv_stream(spark: SparkSession, path: str, schema: StructType | str, header:
     return file_stream(spark, path, "csv", schema, max_files_per_trigger, opts)
 
 
+_CHECKPOINT_MANAGER = "spark.sql.streaming.checkpointFileManagerClass"
+_FILESYSTEM_MANAGER = ("org.apache.spark.sql.execution.streaming.checkpointing."
+                       "FileSystemBasedCheckpointFileManager")
+
+
+def _is_local(path: str) -> bool:
+    return path.startswith("file:") or "://" not in path
+
+
+@contextmanager
+def checkpoint_settings(spark: SparkSession, checkpoint: str):
+    """Settings a query takes at start, chosen by where its checkpoint lives.
+
+    On a local file system the FileContext-based checkpoint manager pays for a
+    checksummed rename on every offset, commit and state file, which more than
+    doubles the cost of a small micro-batch; the FileSystem-based manager
+    writes the same files directly. Shared storage (HDFS, object stores) keeps
+    Spark's default. The setting is restored once the query has started.
+    """
+    if not _is_local(checkpoint):
+        yield
+        return
+    previous = spark.conf.get(_CHECKPOINT_MANAGER, None)
+    spark.conf.set(_CHECKPOINT_MANAGER, _FILESYSTEM_MANAGER)
+    try:
+        yield
+    finally:
+        if previous is None:
+            spark.conf.unset(_CHECKPOINT_MANAGER)
+        else:
+            spark.conf.set(_CHECKPOINT_MANAGER, previous)
+
+
 def drain(query: StreamingQuery) -> None:
     """Wait until an availableNow query has taken every file, then surface any failure."""
     query.awaitTermination()
@@ -76,7 +110,8 @@ def publish_complete(result: DataFrame, name: str, paths: StreamPaths,
     writer = (result.writeStream.outputMode("complete").queryName(name)
               .option("checkpointLocation", paths.checkpoint)
               .foreachBatch(write).trigger(availableNow=True))
-    return writer.start()
+    with checkpoint_settings(result.sparkSession, paths.checkpoint):
+        return writer.start()
 
 
 def append_files(rows: DataFrame, name: str, paths: StreamPaths,
@@ -87,7 +122,8 @@ def append_files(rows: DataFrame, name: str, paths: StreamPaths,
               .trigger(availableNow=True))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    return writer.start()
+    with checkpoint_settings(rows.sparkSession, paths.checkpoint):
+        return writer.start()
 
 
 def read_table(spark: SparkSession, paths: StreamPaths, view: str | None = None) -> DataFrame:

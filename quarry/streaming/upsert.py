@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators import relational as rel
 from quarry.streaming.ingest import utc_day
-from quarry.streaming.jobs import drain
+from quarry.streaming.jobs import checkpoint_settings, drain
 
 KEY = ["customer_id", "window_start"]
 
@@ -116,7 +116,9 @@ def upsert_daily_spend(spark: SparkSession, lines_stream: DataFrame, root: str,
                        name: str = "daily_spend_upsert") -> DataFrame:
     """Merge each micro-batch of invoice lines into the daily-spend table under ``root``."""
     table = DailySpendTable(spark, root)
-    query = (lines_stream.writeStream.queryName(name).option("checkpointLocation", checkpoint)
-             .foreachBatch(lambda df, bid: table.apply_batch(df, bid)).trigger(availableNow=True).start())
+    writer = (lines_stream.writeStream.queryName(name).option("checkpointLocation", checkpoint)
+              .foreachBatch(lambda df, bid: table.apply_batch(df, bid)).trigger(availableNow=True))
+    with checkpoint_settings(spark, checkpoint):
+        query = writer.start()
     drain(query)
     return table.read()
