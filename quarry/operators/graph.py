@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.operators.skew import hot_keys, salted_join
+from quarry.operators.skew import DEFAULT_BUCKETS, DEFAULT_HOT_FRACTION, hot_keys, salted_join
 from quarry.session import checkpoint_root
 
 
@@ -99,27 +99,44 @@ def subgraph(vertices: DataFrame, edges: DataFrame, vertex_pred: Column, edge_pr
 
 
 def pagerank(vertices: DataFrame, edges: DataFrame, reset: float = 0.01, rounds: int = 20,
-             vid: str = "id", checkpoint_every: int = 5) -> DataFrame:
+             vid: str = "id", checkpoint_every: int = 5, salt_buckets: int = DEFAULT_BUCKETS,
+             hot_fraction: float = DEFAULT_HOT_FRACTION, min_hot_edges: int = 10_000) -> DataFrame:
     """PageRank with every rank starting at 1 and r'(v) = reset + (1 − reset)·Σ r(u)·m(u,v)/out(u).
 
     Rank held by vertices without outgoing edges is not passed on. After the
-    last round ranks are rescaled to sum to the vertex count. Edges are
-    collapsed to weights m/out(u) once and kept hash-partitioned by source, so
-    each round shuffles only the rank table and the per-target partial sums.
+    last round ranks are rescaled to sum to the vertex count.
+
+    Edges are collapsed to weights m/out(u) once and kept partitioned by
+    (source, salt) in the shared checkpoint folder, so a round shuffles only
+    the rank table and the per-target partial sums. A source with more than
+    ``hot_fraction`` of the distinct edges (and ``min_hot_edges``) has its
+    edges spread over ``salt_buckets`` salt values, and its rank row is copied
+    once per salt in each round, so no task holds a hub's whole edge list.
+    Targets need no salt: the per-target sum is combined map-side.
     """
     spark = vertices.sparkSession
     checkpoint_root(spark)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    # Vertex ids and weighted edges are computed once and kept, hash-partitioned the same
-    # way, in the shared checkpoint folder: no round re-reads or re-deduplicates the sources.
+    # Vertex ids and weighted edges are computed once and kept in the shared checkpoint
+    # folder: no round re-reads or re-deduplicates the sources.
     v = vertices.select(F.col(vid).alias("id")).distinct().repartition(parts, "id").checkpoint(eager=True)
     m = edge_multiplicity(member_edges(vertices, edges, vid))
-    out = m.groupBy("src").agg(F.sum("m").alias("out"))
-    w = (m.join(out, "src").select("src", "dst", (F.col("m") / F.col("out")).alias("w"))
-         .repartition(parts, "src").checkpoint(eager=True))
+    deg = m.groupBy("src").agg(F.sum("m").alias("out"), F.count(F.lit(1)).alias("d")).checkpoint(eager=True)
+    total = deg.agg(F.sum("d")).first()[0] or 0
+    threshold = max(min_hot_edges, int(total * hot_fraction))
+    salt = F.when(F.col("d") > threshold, F.pmod(F.xxhash64("dst"), F.lit(salt_buckets))).otherwise(F.lit(0))
+    w = (m.join(deg, "src").select("src", salt.cast("int").alias("salt"), "dst",
+                                   (F.col("m") / F.col("out")).alias("w"))
+         .repartition(parts, "src", "salt").checkpoint(eager=True))
+    # At most 1/hot_fraction sources can pass the threshold, so this table is bounded.
+    hot = F.broadcast(deg.where(F.col("d") > threshold).select("src"))
+    copies = F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1)).cast("array<int>"))
     ranks = v.select("id", F.lit(1.0).alias("rank"))
     for i in range(1, rounds + 1):
-        contrib = (w.join(ranks.withColumnRenamed("id", "src"), "src")
+        r = ranks.withColumnRenamed("id", "src")
+        salted = (r.join(hot, "src", "left_anti").withColumn("salt", F.lit(0))
+                  .unionByName(r.join(hot, "src", "left_semi").withColumn("salt", copies)))
+        contrib = (w.join(salted, ["src", "salt"])
                    .groupBy(F.col("dst").alias("id"))
                    .agg(F.sum(F.col("rank") * F.col("w")).alias("s")))
         ranks = v.join(contrib, "id", "left").select(

@@ -37,6 +37,9 @@ def _norm(v):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return v
+    if isinstance(v, dt.date):
+        # pandas turns a DuckDB DATE into a midnight timestamp; compare dates that way.
+        return dt.datetime(v.year, v.month, v.day)
     if hasattr(v, "tolist"):
         return [_norm(x) for x in v.tolist()]
     if isinstance(v, (list, tuple)):

@@ -218,6 +218,20 @@ def test_pagerank_and_motifs(spark):
     assert deg == {"b": 2, "c": 1}
 
 
+def test_pagerank_salting_hot_sources_changes_nothing(spark):
+    # A made-up star: vertex 0 links to every other vertex, plus a ring, so 0 is a hot source.
+    n = 60
+    v = spark.createDataFrame([(i, 30) for i in range(n)], "id long, age int")
+    rows = [(0, j, "follow") for j in range(1, n)] + [(j, (j % (n - 1)) + 1, "friend") for j in range(1, n)]
+    e = spark.createDataFrame(rows, "src long, dst long, relationship string")
+    plain = {r["id"]: r["rank"] for r in graph.pagerank(v, e).collect()}
+    salted = {r["id"]: r["rank"] for r in graph.pagerank(v, e, salt_buckets=4, hot_fraction=0.2,
+                                                           min_hot_edges=5).collect()}
+    assert set(plain) == set(salted)
+    for k in plain:
+        assert salted[k] == pytest.approx(plain[k], abs=1e-9)
+
+
 def test_pagerank_with_sink(spark):
     v, e = _graph(spark, [("a", "b", "friend"), ("b", "c", "follow")])
     ranks = {r["id"]: r["rank"] for r in graph.pagerank(v, e).collect()}
