@@ -129,13 +129,14 @@ def pagerank(vertices: DataFrame, edges: DataFrame, reset: float = 0.01, rounds:
                                    (F.col("m") / F.col("out")).alias("w"))
          .repartition(parts, "src", "salt").checkpoint(eager=True))
     # At most 1/hot_fraction sources can pass the threshold, so this table is bounded.
-    hot = F.broadcast(deg.where(F.col("d") > threshold).select("src"))
-    copies = F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1)).cast("array<int>"))
+    hot = F.broadcast(deg.where(F.col("d") > threshold).select("src", F.lit(True).alias("_hot")))
+    # A hot source's rank row goes to every salt value, any other source's to salt 0.
+    salts = F.explode(F.when(F.col("_hot").isNotNull(), F.sequence(F.lit(0), F.lit(salt_buckets - 1)))
+                      .otherwise(F.array(F.lit(0))).cast("array<int>"))
     ranks = v.select("id", F.lit(1.0).alias("rank"))
     for i in range(1, rounds + 1):
-        r = ranks.withColumnRenamed("id", "src")
-        salted = (r.join(hot, "src", "left_anti").withColumn("salt", F.lit(0))
-                  .unionByName(r.join(hot, "src", "left_semi").withColumn("salt", copies)))
+        salted = (ranks.withColumnRenamed("id", "src").join(hot, "src", "left")
+                  .select("src", "rank", salts.alias("salt")))
         contrib = (w.join(salted, ["src", "salt"])
                    .groupBy(F.col("dst").alias("id"))
                    .agg(F.sum(F.col("rank") * F.col("w")).alias("s")))
