@@ -139,7 +139,7 @@ def centred_fit_residuals(df: DataFrame, id_col: str, x: str, y: str) -> DataFra
 
 
 def anova(m: DataFrame) -> DataFrame:
-    """n, sst, ssr, sse, mse (sse/n, as the worksheet defines it) and rmse; null without a slope."""
+    """n, sst, ssr, sse, mse (sse divided by n, not n − 2) and rmse; null without a slope."""
     defined = F.col("slope").isNotNull()
     return m.select("n", *[F.when(defined, F.col(c)).alias(c) for c in ["sst", "ssr", "sse", "mse", "rmse"]])
 
