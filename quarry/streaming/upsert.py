@@ -9,15 +9,18 @@ Each micro-batch (one arrival-day file) is handled in ``foreachBatch``:
 2. The remaining lines are reduced to daily spend for the batch (a partial
    aggregation, so the batch shrinks to one row per customer-day).
 3. The target table is partitioned by UTC window day. Only the partitions the
-   batch touches are read (static partition pruning), full-outer-joined with
+   batch touches are read (by path, so the rest of the table is not even
+   listed), full-outer-joined with
    the batch totals on the null-safe key (customer_id, window_start): a key
    already present gets the batch total added (null plus a value is the
    value), a new key is inserted. The merged partitions replace the old ones
    by dynamic partition overwrite, so a batch costs in proportion to the days
    it touches, not to the table.
-4. Every rewritten partition carries the id of the batch that wrote it. A
-   batch replayed after a crash finds its id on the partitions it already
-   merged and leaves them alone, so a crash at any point leaves the same table.
+4. Every rewritten partition carries the id of the batch that wrote it. The
+   day → batch map is read from the table once per run (bounded by the
+   calendar) and kept on the driver; a batch replayed after a crash finds its
+   id on the partitions it already merged and leaves them alone, so a crash at
+   any point leaves the same table.
 """
 
 from __future__ import annotations
@@ -43,6 +46,7 @@ class DailySpendTable:
         self.target = f"{root}/target"
         self.ledger = f"{root}/ledger"
         self._applied: set[dt.date] | None = None
+        self._written: dict[dt.date, int] | None = None
 
     def applied_days(self) -> set[dt.date]:
         if self._applied is None:
@@ -53,12 +57,27 @@ class DailySpendTable:
                 self._applied = set()
         return self._applied
 
+    def written_days(self) -> dict[dt.date, int]:
+        """Each target partition's day and the id of the batch that last wrote it.
+
+        Read from the table once per run (one row per day, bounded by the
+        calendar) and kept current on the driver as batches are merged.
+        """
+        if self._written is None:
+            try:
+                rows = (self.spark.read.parquet(self.target).groupBy("window_day")
+                        .agg(F.max("applied_batch").alias("b")).collect())
+                self._written = {r["window_day"]: r["b"] for r in rows}
+            except AnalysisException:
+                self._written = {}
+        return self._written
+
     def _partitions(self, days: list[dt.date]) -> DataFrame | None:
-        try:
-            target = self.spark.read.parquet(self.target)
-        except AnalysisException:
+        """Only the named day partitions, read by path so the rest of the table is not listed."""
+        if not days:
             return None
-        return target.where(F.col("window_day").isin(days))
+        paths = [f"{self.target}/window_day={d.isoformat()}" for d in days]
+        return self.spark.read.option("basePath", self.target).parquet(*paths)
 
     def apply_batch(self, lines: DataFrame, batch_id: int) -> None:
         lines = lines.withColumn("arrival_day", utc_day(F.col("arrived_at")))
@@ -80,17 +99,19 @@ class DailySpendTable:
         applied.update(arrivals)
 
     def _merge(self, totals: DataFrame, touched: list[dt.date], batch_id: int) -> None:
-        old = self._partitions(touched)
+        written = self.written_days()
+        # A partition already written by this batch id is a replay after a crash: leave it alone.
+        todo = [d for d in touched if written.get(d, -1) < batch_id]
+        if not todo:
+            return
+        if len(todo) < len(touched):
+            totals = totals.where(F.col("window_day").isin(todo))
+        old = self._partitions([d for d in todo if d in written])
         if old is not None:
-            # A partition already written by this batch id is a replay: keep it, add nothing.
-            # One row per touched day, so the broadcast is bounded by the calendar.
-            marks = F.broadcast(old.groupBy("window_day").agg(
-                (F.max("applied_batch") >= batch_id).alias("done")))
             o = old.select(*KEY, F.col("window_end").alias("o_end"), F.col("total_cost").alias("o_total"),
                            F.col("window_day").alias("o_day"))
-            b = (totals.join(marks, "window_day", "left").where(F.coalesce(F.col("done"), F.lit(False)) == F.lit(False))
-                 .select(*KEY, F.col("window_end").alias("b_end"), F.col("total_cost").alias("b_total"),
-                         F.col("window_day").alias("b_day")))
+            b = totals.select(*KEY, F.col("window_end").alias("b_end"), F.col("total_cost").alias("b_total"),
+                              F.col("window_day").alias("b_day"))
             cond = (o["customer_id"].eqNullSafe(b["customer_id"])) & (o["window_start"] == b["window_start"])
             joined = o.join(b, cond, "full_outer")
             merged = joined.select(
@@ -106,6 +127,7 @@ class DailySpendTable:
         (merged.withColumn("applied_batch", F.lit(batch_id).cast("long"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("window_day").parquet(self.target))
+        written.update({d: batch_id for d in todo})
 
     def read(self) -> DataFrame:
         return self.spark.read.parquet(self.target).select(
