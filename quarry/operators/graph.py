@@ -116,14 +116,17 @@ def pagerank(vertices: DataFrame, edges: DataFrame, reset: float = 0.01, rounds:
     """
     spark = vertices.sparkSession
     checkpoint_root(spark)
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     # Vertex ids and weighted edges are computed once and kept in the shared checkpoint
     # folder: no round re-reads or re-deduplicates the sources.
-    v = vertices.select(F.col(vid).alias("id")).distinct().repartition(parts, "id").checkpoint(eager=True)
     m = edge_multiplicity(member_edges(vertices, edges, vid))
     deg = m.groupBy("src").agg(F.sum("m").alias("out"), F.count(F.lit(1)).alias("d")).checkpoint(eager=True)
     total = deg.agg(F.sum("d")).first()[0] or 0
     threshold = max(min_hot_edges, int(total * hot_fraction))
+    # The iteration is fixed-shape, so its partition count is sized once from the edge count:
+    # about two million edges per partition, at least one per core, at most the shuffle setting.
+    parts = min(int(spark.conf.get("spark.sql.shuffle.partitions")),
+                max(spark.sparkContext.defaultParallelism, -(-total // 2_000_000)))
+    v = vertices.select(F.col(vid).alias("id")).distinct().repartition(parts, "id").checkpoint(eager=True)
     salt = F.when(F.col("d") > threshold, F.pmod(F.xxhash64("dst"), F.lit(salt_buckets))).otherwise(F.lit(0))
     w = (m.join(deg, "src").select("src", salt.cast("int").alias("salt"), "dst",
                                    (F.col("m") / F.col("out")).alias("w"))
