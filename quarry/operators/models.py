@@ -64,8 +64,8 @@ def fit_linear(df: DataFrame, features: list[str], label: str):
     return lr.fit(data)
 
 
-def linear_terms(spark: SparkSession, model, features: list[str]) -> DataFrame:
-    """(term, estimate) for each feature and the intercept."""
+def model_terms(spark: SparkSession, model, features: list[str]) -> DataFrame:
+    """(term, estimate) for each feature and the intercept of a fitted linear or logistic model."""
     rows = [(f, float(c)) for f, c in zip(features, model.coefficients.toArray(), strict=True)]
     rows.append(("intercept", float(model.intercept)))
     return spark.createDataFrame(rows, "term string, estimate double")

@@ -54,16 +54,10 @@ def chd_group_rates(spark: SparkSession, data_dir: str) -> DataFrame:
             .withColumn("rate", F.col("n_pos") / F.col("n")))
 
 
-def _terms(spark: SparkSession, model, features: list[str]) -> DataFrame:
-    rows = [(f, float(c)) for f, c in zip(features, model.coefficients.toArray(), strict=True)]
-    rows.append(("intercept", float(model.intercept)))
-    return spark.createDataFrame(rows, "term string, estimate double")
-
-
 def logreg_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpenalised logistic regression of label on group and age over all good lines."""
     model = models.fit_logistic(records(spark, data_dir), FEATURES, "label")
-    return _terms(spark, model, FEATURES)
+    return models.model_terms(spark, model, FEATURES)
 
 
 def _split_records(spark: SparkSession, data_dir: str) -> DataFrame:

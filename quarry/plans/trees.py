@@ -69,7 +69,7 @@ def _fit(df: DataFrame):
 
 def linreg_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Multiple-regression estimates of y on the four features, one row per term."""
-    return models.linear_terms(spark, _fit(samples(spark, data_dir)), FEATURES)
+    return models.model_terms(spark, _fit(samples(spark, data_dir)), FEATURES)
 
 
 def scored(df: DataFrame, model) -> DataFrame:
