@@ -38,9 +38,10 @@ def pair_with_queries(train: DataFrame, queries: DataFrame, query_key: str,
     Column names of the two sides must not clash.
     """
     n = queries.count()
-    chunks = max(1, -(-n // max_broadcast))
-    if chunks == 1:
+    if n <= max_broadcast:
         return train.join(F.broadcast(queries), how="inner")
+    # Hash chunks aim at half the bound, so their random spread stays far below it.
+    chunks = -(-2 * n // max_broadcast)
     parts = []
     for i in range(chunks):
         piece = queries.where(F.pmod(F.xxhash64(F.col(query_key)), F.lit(chunks)) == i)
