@@ -9,6 +9,13 @@ products of multiplicities. The two-hop join output is already unique per
 
 PageRank iterates a join and a grouped sum for a fixed number of rounds and
 cuts the lineage with reliable checkpoints in the shared checkpoint folder.
+
+Hub vertices make some keys hot. Where both join sides can be large for a hot
+key (the two-hop self-join, PageRank's edge-rank join) the hot keys are salted
+explicitly. Joins of edges with the vertex table (one row per key) are left to
+adaptive execution's skew-join handling, which splits an oversized edge
+partition and repeats the single vertex row for each piece; grouped counts and
+sums per vertex combine map-side and need neither.
 """
 
 from __future__ import annotations
