@@ -65,27 +65,36 @@ def _is_local(path: str) -> bool:
 
 
 @contextmanager
-def checkpoint_settings(spark: SparkSession, checkpoint: str):
-    """Settings a query takes at start, chosen by where its checkpoint lives.
+def checkpoint_settings(spark: SparkSession, checkpoint: str, state_partitions: int | None = None):
+    """Settings a query takes when it starts; the session's own values are restored afterwards.
 
     On a local file system the FileContext-based checkpoint manager pays for a
     checksummed rename on every offset, commit and state file, which more than
     doubles the cost of a small micro-batch; the FileSystem-based manager
     writes the same files directly. Shared storage (HDFS, object stores) keeps
-    Spark's default. The setting is restored once the query has started.
+    Spark's default.
+
+    ``state_partitions`` sizes a stateful query's state store. Spark fixes it
+    from the shuffle-partition setting when the checkpoint is first created and
+    keeps it for the checkpoint's life, so it should follow the expected number
+    of groups rather than the session default; None keeps the session value.
     """
-    if not _is_local(checkpoint):
-        yield
-        return
-    previous = spark.conf.get(_CHECKPOINT_MANAGER, None)
-    spark.conf.set(_CHECKPOINT_MANAGER, _FILESYSTEM_MANAGER)
+    wanted: dict[str, str] = {}
+    if _is_local(checkpoint):
+        wanted[_CHECKPOINT_MANAGER] = _FILESYSTEM_MANAGER
+    if state_partitions:
+        wanted["spark.sql.shuffle.partitions"] = str(state_partitions)
+    previous = {k: spark.conf.get(k, None) for k in wanted}
+    for k, v in wanted.items():
+        spark.conf.set(k, v)
     try:
         yield
     finally:
-        if previous is None:
-            spark.conf.unset(_CHECKPOINT_MANAGER)
-        else:
-            spark.conf.set(_CHECKPOINT_MANAGER, previous)
+        for k, v in previous.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
 
 
 def drain(query: StreamingQuery) -> None:
@@ -96,11 +105,11 @@ def drain(query: StreamingQuery) -> None:
 
 
 def publish_complete(result: DataFrame, name: str, paths: StreamPaths,
-                     shuffle_partitions: int | None = None) -> StreamingQuery:
+                     state_partitions: int | None = None) -> StreamingQuery:
     """Run a streaming aggregation in complete mode, overwriting ``paths.table`` after each batch.
 
     The overwrite is idempotent, so replaying a batch after a restart leaves
-    the same table.
+    the same table. ``state_partitions`` applies when the checkpoint is new.
     """
     table = paths.table
 
@@ -110,7 +119,7 @@ def publish_complete(result: DataFrame, name: str, paths: StreamPaths,
     writer = (result.writeStream.outputMode("complete").queryName(name)
               .option("checkpointLocation", paths.checkpoint)
               .foreachBatch(write).trigger(availableNow=True))
-    with checkpoint_settings(result.sparkSession, paths.checkpoint):
+    with checkpoint_settings(result.sparkSession, paths.checkpoint, state_partitions):
         return writer.start()
 
 
@@ -136,12 +145,12 @@ def read_table(spark: SparkSession, paths: StreamPaths, view: str | None = None)
 # --- jobs ---------------------------------------------------------------------------------------
 
 def stream_daily_spend(spark: SparkSession, invoices: DataFrame, paths: StreamPaths,
-                       name: str = "customer_purchases") -> DataFrame:
+                       name: str = "customer_purchases", state_partitions: int | None = None) -> DataFrame:
     """Running daily spend per customer from an invoice stream; returns the published table.
 
     The table is also registered as a view called ``name`` for SQL.
     """
-    drain(publish_complete(rel.daily_spend(invoices), name, paths))
+    drain(publish_complete(rel.daily_spend(invoices), name, paths, state_partitions))
     return read_table(spark, paths, name)
 
 
@@ -169,10 +178,10 @@ def stream_words(spark: SparkSession, lines: DataFrame, paths: StreamPaths, name
 
 
 def word_count_stream(spark: SparkSession, lines: DataFrame, paths: StreamPaths,
-                      name: str = "word_counts") -> DataFrame:
+                      name: str = "word_counts", state_partitions: int | None = None) -> DataFrame:
     """Running count per word of a line stream, published whole after each batch."""
     counts = words_of(lines).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
-    drain(publish_complete(counts, name, paths))
+    drain(publish_complete(counts, name, paths, state_partitions))
     return read_table(spark, paths, name)
 
 
