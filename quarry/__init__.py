@@ -1,0 +1 @@
+"""quarry: statistics and classical machine learning on tables and streams, as Spark jobs."""

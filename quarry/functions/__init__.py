@@ -1,0 +1 @@
+"""Column expressions built from Spark SQL built-ins: exact money, guarded arithmetic, Java string semantics."""

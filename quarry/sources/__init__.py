@@ -1,0 +1 @@
+"""Readers and writers: Parquet tables, CSV, text records with a quarantine, Parquet sinks."""

@@ -1,0 +1 @@
+"""Structured Streaming jobs over folders of arriving files, with checkpoints."""
