@@ -30,7 +30,8 @@ def java_split(text: Column | str, pattern: str, piece_class: str | None = None)
     """
     text = col_(text)
     tail = (piece_class or pattern)
-    stripped = F.regexp_replace(text, f"(?:{tail})+$", "")
+    # \z, not $: Java's $ also matches just before a final line terminator such as \r.
+    stripped = F.regexp_replace(text, f"(?:{tail})+\\z", "")
     return (F.when((text != "") & (stripped == ""), F.array().cast("array<string>"))
             .otherwise(F.split(stripped, pattern)))
 
@@ -47,7 +48,7 @@ def split_single_space(text: Column | str) -> Column:
 
 def java_trim(text: Column | str) -> Column:
     """Java ``String.trim``: remove leading and trailing characters <= U+0020."""
-    return F.regexp_replace(col_(text), "^[\\x00-\\x20]+|[\\x00-\\x20]+$", "")
+    return F.regexp_replace(col_(text), "\\A[\\x00-\\x20]+|[\\x00-\\x20]+\\z", "")
 
 
 _WRAP = 4294967296  # 2^32

@@ -18,9 +18,9 @@ from quarry.functions.text import java_split, split_whitespace
 
 # A decimal number: optional sign, digits with an optional fraction (or a bare
 # fraction), optional exponent.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # The non-finite spellings Java's Double.parseDouble accepts.
-NONFINITE_PATTERN = r"^[+-]?(NaN|Infinity)$"
+NONFINITE_PATTERN = r"\A[+-]?(NaN|Infinity)\z"
 
 
 @dataclass
