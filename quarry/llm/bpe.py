@@ -29,7 +29,8 @@ from quarry.sources.tables import read_table
 #: How byte-level BPE splits a text into words, as its published pattern has it.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 LEXICON_WORDS = 65_536
-BLOCK_CHARS = 2_000_000
+BLOCK_CHARS = 1_000_000
+MEMO_WORDS = 200_000
 
 
 class Lexicon:
@@ -128,6 +129,8 @@ class Encoder:
         self.lexicon = Lexicon(lexicon_path)
         self.split = pre_tokenizers.ByteLevel(add_prefix_space=False)
         self.same_split, self.other_split = set(map(chr, range(128))), set()
+        self.known = self.lexicon.ids.astype("<i4").tobytes()
+        self.merged: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian 32-bit integers."""
@@ -138,17 +141,22 @@ class Encoder:
                 for text, words, simple in zip(texts, found, plain, strict=True)]
 
     def _word_ids(self, words: list[str]) -> dict[str, bytes]:
+        if len(self.merged) > MEMO_WORDS:
+            self.merged = {}
+        ids = {word: self.merged[word] for word in words if word in self.merged}
+        words = [word for word in words if word not in ids]
         ranks = self.lexicon.ranks([word.encode() for word in words])
-        known = self.lexicon.ids.astype("<i4").tobytes()
         bounds = self.lexicon.offsets * 4
-        ids = {}
-        for word, rank, begin, end in zip(words, ranks.tolist(), bounds[ranks].tolist(),
-                                          bounds[np.minimum(ranks + 1, len(bounds) - 1)].tolist(), strict=True):
+        ends = np.minimum(ranks + 1, len(bounds) - 1)
+        unseen = []
+        for word, rank, begin, end in zip(words, ranks.tolist(), bounds[ranks].tolist(), bounds[ends].tolist(), strict=True):
             if rank >= 0:
-                ids[word] = known[begin:end]
-        unseen = [word for word in words if word not in ids]
-        ids.update(zip(unseen, map(self._bytes, self._merge(unseen)), strict=True))
-        return ids
+                ids[word] = self.known[begin:end]
+            else:
+                unseen.append(word)
+        merged = dict(zip(unseen, map(self._bytes, self._merge(unseen)), strict=True))
+        self.merged.update(merged)
+        return ids | merged
 
     def _merge(self, texts: list[str]) -> list[list[int]]:
         return [entry.ids for entry in self.tokenizer.encode_batch(texts, add_special_tokens=False)]

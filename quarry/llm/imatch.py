@@ -23,8 +23,8 @@ RATES = (8, 32, 128, 512)
 
 
 def terms(text: Column) -> Column:
-    """64-bit hashes of a text's distinct lower-cased words."""
-    return F.array_distinct(F.transform(words(F.lower(text)), lambda word: F.xxhash64(word)))
+    """32-bit hashes of a text's distinct lower-cased words."""
+    return F.array_distinct(F.transform(words(F.lower(text)), lambda word: F.hash(word)))
 
 
 def lexicon(docs: DataFrame, min_idf: float = MIN_IDF, max_idf: float = MAX_IDF) -> DataFrame:
@@ -52,8 +52,8 @@ def fingerprints(texts: DataFrame, keys: list[str], kept: DataFrame) -> DataFram
     hashed = texts.select(*named, terms(F.col("text")).alias("found")).withColumn(
         "all_terms", F.xxhash64(F.sort_array("found")))
     # Zero stands for the row itself, so that a text without any term of the lexicon isn't lost.
-    spread = hashed.select(*groups, F.explode(F.array_append("found", F.lit(0).cast("long"))).alias("term"))
-    itself = kept.sparkSession.range(1).select(F.col("id").alias("term"))
+    spread = hashed.select(*groups, F.explode(F.array_append("found", F.lit(0))).alias("term"))
+    itself = kept.sparkSession.range(1).select(F.col("id").cast("int").alias("term"))
     # All terms of a row are in one task, so what is shuffled is one short list per text.
     grouped = spread.join(F.broadcast(kept.where("term != 0").unionByName(itself)), "term").groupBy(*groups).agg(
         F.sort_array(F.collect_set(F.when(F.col("term") != 0, F.col("term")))).alias("kept_terms"),

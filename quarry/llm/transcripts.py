@@ -17,10 +17,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-ROLES = ("user", "assistant")
+ROLES = ("user", "assistant", "system")
 STATES = 2 * len(ROLES)  # role and whether the line opens a turn: 2 * role + opens
 #: Speaker names that open a line, before a colon or in brackets.
-NAMES = ("user", "human", "q", "question", "me", "assistant", "ai", "bot", "a", "answer")
+NAMES = ("user", "human", "q", "question", "me", "assistant", "ai", "bot", "a", "answer", "system")
 MARKER = re.compile(rf"\s*(?:#+\s*|<)?({'|'.join(NAMES)})\s*(?:[:>]|$)\s*", re.IGNORECASE)
 KINDS = (len(NAMES) + 1) * 2 * 2  # marker or none; after an empty line or not; long or not
 LONG_LINE = 160
