@@ -19,7 +19,7 @@ def test_odd_rows_equal_texts_and_repeated_rows(spark):
 def test_lexicon_keeps_the_band(spark):
     docs = spark.createDataFrame([(i, f"all {'half' if i % 2 else ''} only{i}") for i in range(100)], "doc_id long, text string")
     kept = {r["term"] for r in imatch.lexicon(docs, 0.5, 3.0).collect()}
-    assert kept == {spark.range(1).select(F.xxhash64(F.lit("half"))).first()[0]}
+    assert kept == {spark.range(1).select(F.hash(F.lit("half"))).first()[0]}
 
 
 def test_a_small_edit_keeps_documents_alike_and_others_apart(spark, sf001):
