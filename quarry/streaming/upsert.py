@@ -1,146 +1,69 @@
-"""Keep a daily-spend table current by merging each arrival day's invoice lines into it.
+"""Keep a daily-spend table current by merging whole arrival days into it.
 
-Each micro-batch (one arrival-day file) is handled in ``foreachBatch``:
-
-1. Arrival days already recorded in the ledger are skipped, so re-delivering a
-   day changes nothing. The ledger holds one row per arrival day; it is read
-   once per run and kept on the driver as a set of dates, which is bounded by
-   the calendar, not by the data.
-2. The remaining lines are reduced to daily spend for the batch (a partial
-   aggregation, so the batch shrinks to one row per customer-day).
-3. The target table is partitioned by UTC window day. Only the partitions the
-   batch touches are read (by path, so the rest of the table is not even
-   listed), full-outer-joined with
-   the batch totals on the null-safe key (customer_id, window_start): a key
-   already present gets the batch total added (null plus a value is the
-   value), a new key is inserted. The merged partitions replace the old ones
-   by dynamic partition overwrite, so a batch costs in proportion to the days
-   it touches, not to the table.
-4. Every rewritten partition carries the id of the batch that wrote it. The
-   day → batch map is read from the table once per run (bounded by the
-   calendar) and kept on the driver; a batch replayed after a crash finds its
-   id on the partitions it already merged and leaves them alone, so a crash at
-   any point leaves the same table.
+The table keeps each arrival day's contribution per (customer_id, window_start)
+in a partition of its own, and reading it adds the contributions up by key. So
+a late line updates its old day without rewriting it, a day is applied by a
+single rename, and the partitions themselves record which days were applied: a
+run that stops half-way leaves whole days behind and the next run adds the rest.
 """
 
 from __future__ import annotations
 
-import datetime as dt
+import logging
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators import relational as rel
+from quarry.functions.numeric import exact_cost
+from quarry.operators.relational import DAY
+from quarry.session import work_dir
+from quarry.sources.tables import read_table
 from quarry.streaming.ingest import utc_day
-from quarry.streaming.jobs import checkpoint_settings, drain
-
-KEY = ["customer_id", "window_start"]
-
-
-class DailySpendTable:
-    """A (customer_id, window_start) keyed daily-spend table with an arrival-day ledger."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.target = f"{root}/target"
-        self.ledger = f"{root}/ledger"
-        self._applied: set[dt.date] | None = None
-        self._written: dict[dt.date, int] | None = None
-
-    def applied_days(self) -> set[dt.date]:
-        if self._applied is None:
-            try:
-                rows = self.spark.read.parquet(self.ledger).select("arrival_day").distinct().collect()
-                self._applied = {r["arrival_day"] for r in rows}
-            except AnalysisException:
-                self._applied = set()
-        return self._applied
-
-    def written_days(self) -> dict[dt.date, int]:
-        """Each target partition's day and the id of the batch that last wrote it.
-
-        Read from the table once per run (one row per day, bounded by the
-        calendar) and kept current on the driver as batches are merged.
-        """
-        if self._written is None:
-            try:
-                rows = (self.spark.read.parquet(self.target).groupBy("window_day")
-                        .agg(F.max("applied_batch").alias("b")).collect())
-                self._written = {r["window_day"]: r["b"] for r in rows}
-            except AnalysisException:
-                self._written = {}
-        return self._written
-
-    def _partitions(self, days: list[dt.date]) -> DataFrame | None:
-        """Only the named day partitions, read by path so the rest of the table is not listed."""
-        if not days:
-            return None
-        paths = [f"{self.target}/window_day={d.isoformat()}" for d in days]
-        return self.spark.read.option("basePath", self.target).parquet(*paths)
-
-    def apply_batch(self, lines: DataFrame, batch_id: int) -> None:
-        lines = lines.withColumn("arrival_day", utc_day(F.col("arrived_at")))
-        applied = self.applied_days()
-        if applied:
-            lines = lines.where(~F.col("arrival_day").isin(sorted(applied)))
-        # (arrival day, invoice day) pairs: bounded by the calendar, read back as a small list.
-        pairs = (lines.select("arrival_day", utc_day(F.col("invoice_date")).alias("window_day"))
-                 .distinct().collect())
-        if not pairs:
-            return
-        touched = sorted({r["window_day"] for r in pairs if r["window_day"] is not None})
-        arrivals = sorted({r["arrival_day"] for r in pairs})
-        totals = rel.daily_spend(lines).withColumn("window_day", utc_day(F.col("window_start")))
-        if touched:
-            self._merge(totals, touched, batch_id)
-        self.spark.createDataFrame([(d, batch_id) for d in arrivals], "arrival_day date, batch_id long") \
-            .write.mode("append").parquet(self.ledger)
-        applied.update(arrivals)
-
-    def _merge(self, totals: DataFrame, touched: list[dt.date], batch_id: int) -> None:
-        written = self.written_days()
-        # A partition already written by this batch id is a replay after a crash: leave it alone.
-        todo = [d for d in touched if written.get(d, -1) < batch_id]
-        if not todo:
-            return
-        if len(todo) < len(touched):
-            totals = totals.where(F.col("window_day").isin(todo))
-        old = self._partitions([d for d in todo if d in written])
-        if old is not None:
-            o = old.select(*KEY, F.col("window_end").alias("o_end"), F.col("total_cost").alias("o_total"),
-                           F.col("window_day").alias("o_day"))
-            b = totals.select(*KEY, F.col("window_end").alias("b_end"), F.col("total_cost").alias("b_total"),
-                              F.col("window_day").alias("b_day"))
-            cond = (o["customer_id"].eqNullSafe(b["customer_id"])) & (o["window_start"] == b["window_start"])
-            joined = o.join(b, cond, "full_outer")
-            merged = joined.select(
-                F.coalesce(o["customer_id"], b["customer_id"]).alias("customer_id"),
-                F.coalesce(o["window_start"], b["window_start"]).alias("window_start"),
-                F.coalesce(F.col("o_end"), F.col("b_end")).alias("window_end"),
-                F.when(F.col("o_total").isNull(), F.col("b_total"))
-                 .when(F.col("b_total").isNull(), F.col("o_total"))
-                 .otherwise(F.col("o_total") + F.col("b_total")).alias("total_cost"),
-                F.coalesce(F.col("o_day"), F.col("b_day")).alias("window_day"))
-        else:
-            merged = totals.select(*KEY, "window_end", "total_cost", "window_day")
-        (merged.withColumn("applied_batch", F.lit(batch_id).cast("long"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("window_day").parquet(self.target))
-        written.update({d: batch_id for d in todo})
-
-    def read(self) -> DataFrame:
-        return self.spark.read.parquet(self.target).select(
-            F.col("customer_id").cast("bigint"), "window_start", "window_end", F.col("total_cost").cast("double"))
-
 
-def upsert_daily_spend(spark: SparkSession, lines_stream: DataFrame, root: str, checkpoint: str,
-                       name: str = "daily_spend_upsert") -> DataFrame:
-    """Merge each micro-batch of invoice lines into the daily-spend table under ``root``."""
-    table = DailySpendTable(spark, root)
-    writer = (lines_stream.writeStream.queryName(name).option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda df, bid: table.apply_batch(df, bid)).trigger(availableNow=True))
-    with checkpoint_settings(spark, checkpoint):
-        query = writer.start()
-    drain(query)
-    return table.read()
+log = logging.getLogger(__name__)
+
+
+def applied_days(spark: SparkSession, table: str) -> list:
+    """Arrival days that ``table`` already holds; at most one row per calendar day."""
+    try:
+        return sorted(r[0] for r in spark.read.parquet(table).select("arrival_day").distinct().collect())
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return []
+
+
+def merge_arrival_days(lines: DataFrame, table: str) -> DataFrame:
+    """Apply every arrival day of ``lines`` that ``table`` lacks and return the merged table.
+
+    ``lines`` must hold all lines of the days it contains. A day that was
+    applied before is skipped and its lines are counted in the log.
+    """
+    spark = lines.sparkSession
+    dated = lines.withColumn("arrival_day", utc_day(F.col("arrived_at")))
+    applied = applied_days(spark, table)
+    if applied:
+        repeated = dated.where(F.col("arrival_day").isin(applied)).groupBy("arrival_day").count().collect()
+        for row in repeated:
+            log.warning("skipped %d lines of arrival day %s, which was applied before", row["count"], row["arrival_day"])
+        dated = dated.where(~F.col("arrival_day").isin(applied))
+    daily = (dated.groupBy("arrival_day", "customer_id", F.window("invoice_date", DAY).alias("day"))
+             .agg(F.sum(exact_cost("unit_price", "quantity")).alias("total_cost"))
+             .select("arrival_day", "customer_id", F.col("day.start").alias("window_start"),
+                     F.col("day.end").alias("window_end"), "total_cost"))
+    (daily.repartition("arrival_day").write.partitionBy("arrival_day").mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").parquet(table))
+    return read_daily_spend(spark, table)
+
+
+def read_daily_spend(spark: SparkSession, table: str) -> DataFrame:
+    """One row per customer and day; a total is null only if all its costs are."""
+    return (spark.read.parquet(table).groupBy("customer_id", "window_start", "window_end")
+            .agg(F.sum("total_cost").cast("double").alias("total_cost"))
+            .select(F.col("customer_id").cast("bigint").alias("customer_id"), "window_start", "window_end", "total_cost"))
+
+
+def daily_spend_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge all arrival days of the invoice feed into a new daily-spend table."""
+    return merge_arrival_days(read_table(spark, data_dir, "invoice_lines"), f"{work_dir(spark, 'upsert')}/daily_spend")
