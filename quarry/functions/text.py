@@ -66,14 +66,14 @@ def _fold_code_point(h: Column, cp: Column) -> Column:
 def jvm_string_hash(text: Column | str) -> Column:
     """Java ``String.hashCode`` as an int: h = 31·h + u over UTF-16 units, wrapping at 32 bits.
 
-    Code points come from ``ascii`` of each one-character substring; a code
+    Code points come from ``ascii`` of each character; a code
     point above U+FFFF contributes its two surrogate units. The fold runs in
     bigint modulo 2^32 and is mapped back to the signed range at the end.
     """
     t = col_(text)
-    # An empty string gives the single code point 0 (ascii of ''), whose fold is 0 as required.
-    n = F.greatest(F.char_length(t), F.lit(1))
-    code_points = F.transform(F.sequence(F.lit(1), n), lambda i: F.ascii(F.substring(t, i, 1)).cast("bigint"))
+    # One pass splits the string into characters. An empty string gives the single code point 0
+    # (ascii of ''), whose fold is 0 as required.
+    code_points = F.transform(F.split(t, ""), lambda c: F.ascii(c).cast("bigint"))
     folded = F.aggregate(code_points, F.lit(0).cast("bigint"), _fold_code_point)
     # Map [0, 2^32) to the signed range with one reference to the fold, so it is evaluated once.
     return ((folded + 2147483648) % _WRAP - 2147483648).cast("int")

@@ -120,9 +120,9 @@ def segment_entropy(df: DataFrame, segment: str, positive: Column) -> DataFrame:
 
 
 def information_gain(df: DataFrame, segment: str, positive: Column) -> DataFrame:
-    """Parent entropy, weighted child entropy and gain of splitting on one column."""
+    """Parent entropy, weighted child entropy and gain of splitting on one column; zeros for an empty table."""
     g = split_gains(df, positive, [Split(segment, (), (segment,))])
-    return g.select("entropy_before", "entropy_after", "gain")
+    return g.agg(*[F.coalesce(F.max(c), F.lit(0.0)).alias(c) for c in ("entropy_before", "entropy_after", "gain")])
 
 
 def gains_per_feature(df: DataFrame, features: list[str], positive: Column) -> DataFrame:

@@ -117,13 +117,13 @@ def inverse_square_weight(distance: Column) -> Column:
 def inverse_distance_weights(distances: DataFrame, prospect_key: str = "prospect_id") -> DataFrame:
     """Weight 1/d², each prospect's total weight and every pair's share of it.
 
-    Totals are one row per prospect from a partial aggregation; they join back
-    on the prospect key with a broadcast bounded by the (checked) prospect count.
+    Totals are one row per prospect from a partial aggregation; Spark picks how
+    they join back by their size.
     """
     weighted = distances.withColumn("weight", inverse_square_weight(F.col("distance")))
     totals = weighted.groupBy(prospect_key).agg(F.sum("weight").alias("total"))
     share = F.when(F.col("total") != 0, F.col("weight") / F.col("total"))
-    return (weighted.join(F.broadcast(totals), prospect_key)
+    return (weighted.join(totals, prospect_key)
             .select(prospect_key, "holder_id", "label", "distance", "weight", "total", share.alias("share")))
 
 

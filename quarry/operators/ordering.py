@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.session import checkpoint_root
+
 _LOW_BITS = 33
 _LOW_MASK = (1 << _LOW_BITS) - 1
 
@@ -23,7 +25,9 @@ def with_global_position(df: DataFrame, order: list[Column], name: str = "pos")
     Make ``order`` total by ending it with a unique key; otherwise tied rows may
     take different positions on a rerun.
     """
-    ordered = df.orderBy(*order).withColumn("_qid", F.monotonically_increasing_id())
+    checkpoint_root(df.sparkSession)
+    # Numbering and counting must see the same partitions, so the sorted rows are saved once.
+    ordered = df.orderBy(*order).withColumn("_qid", F.monotonically_increasing_id()).checkpoint()
     ordered = (ordered.withColumn("_qpart", F.shiftright("_qid", _LOW_BITS))
                .withColumn("_qlocal", F.col("_qid").bitwiseAND(F.lit(_LOW_MASK))))
     counts = ordered.groupBy("_qpart").agg(F.count(F.lit(1)).alias("_qn"))

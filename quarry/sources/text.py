@@ -32,7 +32,9 @@ class Parsed:
 
 def is_number(piece: Column, finite: bool) -> Column:
     ok = piece.rlike(DECIMAL_PATTERN)
-    if not finite:
+    if finite:
+        ok = ok & (F.abs(piece.try_cast("double")) < float("inf"))  # 1e999 is a number but becomes infinite
+    else:
         ok = ok | piece.rlike(NONFINITE_PATTERN)
     return F.coalesce(ok, F.lit(False))
 

@@ -270,6 +270,25 @@ def test_global_positions_are_dense_across_partitions(spark):
     assert [(r["text"], r["id"]) for r in by_pos] == sorted((t, i) for i, t in rows)
 
 
+def test_global_positions_of_wide_rows_without_partition_coalescing(spark):
+    from quarry.operators.ordering import with_global_position
+    name = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(name, "false")
+    try:
+        df = spark.range(200_000).selectExpr("id", "hash(id) % 5000 AS amount", "repeat('x', 20) AS extra")
+        got = with_global_position(df, [F.col("amount").desc(), F.col("id").asc()], "pos")
+        low, high, distinct = got.agg(F.min("pos"), F.max("pos"), F.count_distinct("pos")).first()
+        assert (low, high, distinct) == (1, 200_000, 200_000)
+    finally:
+        spark.conf.unset(name)
+
+
+def test_information_gain_of_an_empty_table_is_one_row(spark):
+    from quarry.operators.entropy import information_gain
+    empty = spark.createDataFrame([], "colour string, label string")
+    assert [tuple(r) for r in information_gain(empty, "colour", F.col("label") == "Y").collect()] == [(0.0, 0.0, 0.0)]
+
+
 def test_query_side_over_the_broadcast_bound_is_chunked(spark, people):
     queries = spark.createDataFrame([(100 + i, 30.0 + i, 40.0 + i, 2.0) for i in range(7)],
                                     "prospect_id long, age double, income double, cards double")
