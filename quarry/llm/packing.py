@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -23,7 +24,7 @@ from quarry.sources.tables import read_table
 
 SEQUENCE_LENGTH = 4096
 END_ID = 2
-MEMO_BYTES = 64 << 20
+MEMO_BYTES = 128 << 20
 
 
 class WordMemo:
@@ -54,12 +55,18 @@ class WordMemo:
         return b"".join([known[piece] for piece in pieces])
 
 
+@lru_cache(maxsize=1)
+def _memo(tokenizer_path: str) -> WordMemo:
+    """One memory per Python worker, which Spark reuses from task to task."""
+    return WordMemo(tokenizer_path)
+
+
 def encode_documents(docs: DataFrame, tokenizer_path: str, end_id: int = END_ID) -> DataFrame:
     """``doc_id``, ``ids`` (little-endian 32-bit), ``n_tokens``, and the tokens ``before`` it in partition ``part``."""
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        memo, end = WordMemo(tokenizer_path), np.array([end_id], "<u4").tobytes()
+        memo, end = _memo(tokenizer_path), np.array([end_id], "<u4").tobytes()
         part, total = TaskContext.get().partitionId(), 0
         for batch in batches:
             for at in range(0, len(batch), 500):
