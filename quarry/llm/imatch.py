@@ -20,6 +20,7 @@ MAX_IDF = 7.0  # in at least one of eleven hundred
 SUBSETS = 8
 #: A term falls into one of the subsets of a size with probability SUBSETS / rate.
 RATES = (8, 32, 128, 512)
+SLOTS = 1 << 16
 
 
 def terms(text: Column) -> Column:
@@ -39,31 +40,43 @@ def lexicon(docs: DataFrame, min_idf: float = MIN_IDF, max_idf: float = MAX_IDF)
     return counted.where(F.log(F.lit(float(max(total, 1))) / F.col("count")).between(min_idf, max_idf)).select("term")
 
 
-def fingerprints(texts: DataFrame, keys: list[str], kept: DataFrame) -> DataFrame:
-    """``keys`` and ``fingerprint`` of every row of ``texts``, with ``kept`` from :func:`lexicon`.
+def lookup_table(kept: DataFrame) -> Column:
+    """The terms of :func:`lexicon` as one constant: :data:`SLOTS` short lists, dealt by remainder.
+
+    The lexicon's size is bounded, so every task can hold it. Looking a term up reads one list,
+    and texts are matched with the lexicon where they lie, without a shuffle.
+    """
+    slots = kept.sparkSession.range(SLOTS).select(F.col("id").cast("int").alias("slot"), F.lit(None).cast("int").alias("term"))
+    dealt = kept.select(F.pmod("term", F.lit(SLOTS)).alias("slot"), "term").unionByName(slots)
+    lists = dealt.groupBy("slot").agg(F.array_join(F.collect_list("term").cast("array<string>"), ",").alias("terms"))
+    ordered = F.sort_array(F.collect_list(F.struct("slot", "terms")))["terms"]
+    return F.split(F.lit(lists.agg(F.array_join(ordered, ";")).first()[0]), ";")
+
+
+def fingerprint(text: Column, table: Column) -> Column:
+    """I-Match fingerprint of ``text``, with ``table`` from :func:`lookup_table`.
 
     A fingerprint is a string of eight hex digits per subset, dots where the
     text has no term of it. A text without any term of the lexicon is known by
     a hash of all its terms instead; null counts as empty. Equal texts have
-    equal fingerprints. Repeated rows are kept; keys of any name may be used.
+    equal fingerprints.
+    """
+    def digits(known: Column, found: Column) -> Column:
+        kept = F.filter(found, lambda term: F.find_in_set(
+            term.cast("string"), F.get(known, F.pmod(term, F.lit(SLOTS)))) > 0)
+        return bind(F.sort_array(kept), lambda own: F.when(
+            F.size(own) > 0, F.concat(*[_hashes(own, rate) for rate in RATES])).otherwise(
+            F.lpad(F.lower(F.hex(F.xxhash64(F.sort_array(found)))), 16, "0")))
+
+    return bind(table, lambda known: bind(terms(text), lambda found: digits(known, found)))
+
+
+def fingerprints(texts: DataFrame, kept: DataFrame) -> DataFrame:
+    """Add ``fingerprint`` to every row of ``texts``, with ``kept`` from :func:`lexicon`.
+
+    Repeated rows are kept. A column named ``fingerprint`` is replaced; all others pass through.
     """
-    named = [F.col(key).alias(f"key_{i}") for i, key in enumerate(keys)]
-    groups = [*[f"key_{i}" for i in range(len(keys))], "all_terms"]
-    hashed = texts.select(*named, terms(F.col("text")).alias("found")).withColumn(
-        "all_terms", F.xxhash64(F.sort_array("found")))
-    # Zero stands for the row itself, so that a text without any term of the lexicon isn't lost.
-    spread = hashed.select(*groups, F.explode(F.array_append("found", F.lit(0))).alias("term"))
-    itself = kept.sparkSession.range(1).select(F.col("id").cast("int").alias("term"))
-    # All terms of a row are in one task, so what is shuffled is one short list per text.
-    grouped = spread.join(F.broadcast(kept.where("term != 0").unionByName(itself)), "term").groupBy(*groups).agg(
-        F.sort_array(F.collect_set(F.when(F.col("term") != 0, F.col("term")))).alias("kept_terms"),
-        F.count(F.when(F.col("term") == 0, 1)).alias("copies"))
-    digits = F.when(F.size("kept_terms") > 0, F.concat(*[_hashes(F.col("kept_terms"), rate) for rate in RATES])).otherwise(
-        F.lpad(F.lower(F.hex("all_terms")), 16, "0"))
-    copied = grouped.select(*groups, digits.alias("print"), "copies").select(
-        *groups, "print", F.explode(F.sequence(F.lit(1).cast("long"), F.col("copies"))))
-    return copied.select(*[F.col(group).alias(key) for group, key in zip(groups, keys, strict=False)],
-                         F.col("print").alias("fingerprint"))
+    return texts.withColumn("fingerprint", fingerprint(F.col("text"), lookup_table(kept)))
 
 
 def likeness(one: Column, other: Column) -> Column:

@@ -9,11 +9,11 @@ from tests.llm.odd_rows import no_documents, odd_documents
 
 def test_odd_rows_equal_texts_and_repeated_rows(spark):
     docs = odd_documents(spark)
-    rows = imatch.fingerprints(docs, ["doc_id", "ids"], imatch.lexicon(docs, 0.0, 9.0)).collect()
+    rows = imatch.fingerprints(docs, imatch.lexicon(docs, 0.0, 9.0)).collect()
     prints = {r["doc_id"]: r["fingerprint"] for r in rows}
     assert len(rows) == 11 and rows[0]["ids"] == "x"
     assert prints[1] == prints[2] != prints[7] and prints[3] == prints[4] == prints[5] != prints[6]
-    assert imatch.fingerprints(no_documents(spark), ["doc_id"], imatch.lexicon(no_documents(spark))).count() == 0
+    assert imatch.fingerprints(no_documents(spark), imatch.lexicon(no_documents(spark))).count() == 0
 
 
 def test_lexicon_keeps_the_band(spark):
@@ -27,8 +27,8 @@ def test_a_small_edit_keeps_documents_alike_and_others_apart(spark, sf001):
     edited = docs.select("doc_id", F.expr(
         "concat(substring(text, 1, int(length(text) * 0.9)), ' entirely new ending')").alias("text"))
     kept = imatch.lexicon(docs).checkpoint()
-    one = imatch.fingerprints(docs, ["doc_id"], kept)
-    two = imatch.fingerprints(edited, ["doc_id"], kept).withColumnRenamed("fingerprint", "edited")
+    one = imatch.fingerprints(docs, kept)
+    two = imatch.fingerprints(edited, kept).select("doc_id", F.col("fingerprint").alias("edited"))
     other = one.select((F.col("doc_id") + 1).alias("doc_id"), F.col("fingerprint").alias("other"))
     means = one.join(two, "doc_id").join(other, "doc_id").agg(
         F.avg(imatch.likeness(F.col("fingerprint"), F.col("edited"))),
