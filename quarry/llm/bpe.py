@@ -234,16 +234,21 @@ def encode(docs: DataFrame, tokenizer_path: str, lexicon: str) -> DataFrame:
     return docs.select("doc_id", ids_of(F.coalesce("text", F.lit(""))).alias("ids"))
 
 
-@lru_cache(maxsize=1)
-def token_bytes(tokenizer_path: str) -> list[bytes]:
-    """The bytes that each id stands for.
+def byte_letters() -> dict[int, str]:
+    """The character that stands for each byte in byte-level vocabularies.
 
-    Byte-level vocabularies write printable bytes as themselves and the others,
-    in order, as the characters from code point 256 on.
+    Printable bytes are written as themselves and the others, in order, as the
+    characters from code point 256 on.
     """
-    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    letters = {chr(byte): byte for byte in printable}
-    letters |= {chr(256 + i): byte for i, byte in enumerate(b for b in range(256) if b not in set(printable))}
+    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = [byte for byte in range(256) if byte not in printable]
+    return {byte: chr(byte) for byte in printable} | {byte: chr(256 + i) for i, byte in enumerate(others)}
+
+
+@lru_cache(maxsize=1)
+def token_bytes(tokenizer_path: str) -> list[bytes]:
+    """The bytes that each id stands for."""
+    letters = {letter: byte for byte, letter in byte_letters().items()}
     tokenizer = Tokenizer.from_file(tokenizer_path)
     names = [tokenizer.id_to_token(i) or "" for i in range(tokenizer.get_vocab_size())]
     return [bytes(letters[c] for c in name) if all(c in letters for c in name) else name.encode() for name in names]

@@ -9,6 +9,7 @@ sequence length. Only the last sequence can be short.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -19,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from quarry.llm.bpe import byte_letters
 from quarry.session import work_dir
 from quarry.sources.tables import read_table
 
@@ -27,33 +29,61 @@ END_ID = 2
 MEMO_BYTES = 128 << 20
 
 
+#: Printable ASCII and the accented letters up to U+017F, without one whose lower case is two characters.
+PLAIN = re.compile(r"[!-~À-ÖØ-öø-įı-ſ]*")
+#: How the tokenizer's published pattern splits such a piece, once in lower case.
+PLAIN_WORDS = re.compile(r"[a-zß-öø-ſ]+|'s|'t|'re|'ve|'m|'ll|'d|[0-9]|[^a-z0-9ß-öø-ſ]+")
+
+
 class WordMemo:
     """Encodes blank-separated pieces of text with a tokenizer that never joins them, remembering each piece.
 
-    Holds for tokenizers that drop white space. The memory is emptied when it
-    exceeds ``limit`` bytes.
+    Holds for lower-casing byte-level tokenizers that drop white space. Pieces
+    in plain Latin letters are split into words, which many pieces share, and
+    the words go straight to the tokenizer's merges. All other pieces, and those
+    with a special token, take the tokenizer's whole way. The memory is emptied
+    when it exceeds ``limit`` bytes.
     """
 
     def __init__(self, path: str, limit: int = MEMO_BYTES):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
-        self.limit, self.used, self.known = limit, 0, {}
+        self.model = self.tokenizer.model
+        self.letters = byte_letters()
+        self.special = re.compile("|".join(
+            re.escape(t.content.lower()) for t in self.tokenizer.get_added_tokens_decoder().values()) or r"(?!)")
+        self.limit, self.used, self.known, self.words = limit, 0, {}, {}
 
     def encode(self, text: bytes) -> bytes:
         """The text's ids as little-endian unsigned 32-bit integers."""
         pieces = text.split()
         if self.used > self.limit:
-            self.used, self.known = 0, {}
-        known = self.known
-        fresh = [piece for piece in set(pieces) if piece not in known]
-        if fresh:
-            encoded = self.tokenizer.encode_batch([piece.decode() for piece in fresh], add_special_tokens=False)
-            for piece, entry in zip(fresh, encoded, strict=True):
-                known[piece] = ids = np.array(entry.ids, "<u4").tobytes()
-                self.used += len(piece) + len(ids) + 150
+            self.used, self.known, self.words = 0, {}, {}
+        known, unusual = self.known, []
+        for piece in {piece for piece in pieces if piece not in known}:
+            lower = piece.decode().lower()
+            if PLAIN.fullmatch(piece.decode()) and not self.special.search(lower):
+                self._remember(known, piece, b"".join([self._word(word) for word in PLAIN_WORDS.findall(lower)]))
+            else:
+                unusual.append(piece)
+        if unusual:
+            encoded = self.tokenizer.encode_batch([piece.decode() for piece in unusual], add_special_tokens=False)
+            for piece, entry in zip(unusual, encoded, strict=True):
+                self._remember(known, piece, np.array(entry.ids, "<u4").tobytes())
         return b"".join([known[piece] for piece in pieces])
 
+    def _word(self, word: str) -> bytes:
+        if word not in self.words:
+            written = word if word.isascii() else word.encode().decode("latin-1").translate(self.letters)
+            ids = np.array([token.id for token in self.model.tokenize(written)], "<u4")
+            self._remember(self.words, word, ids.tobytes())
+        return self.words[word]
+
+    def _remember(self, memory: dict, key: bytes | str, ids: bytes) -> None:
+        memory[key] = ids
+        self.used += len(key) + len(ids) + 150
+
 
 @lru_cache(maxsize=1)
 def _memo(tokenizer_path: str) -> WordMemo:
