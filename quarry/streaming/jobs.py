@@ -7,8 +7,8 @@ stopped job resumes where it left off without losing or repeating a file.
 scheduled run takes new files; a long-running deployment would pass a
 processing-time trigger instead.
 
-Complete-mode results are published with ``foreachBatch`` as a whole-table
-overwrite rather than the memory sink, which would collect the result on the
+Complete-mode results are published with ``foreachBatch`` as whole
+tables rather than the memory sink, which would collect the result on the
 driver. Complete mode keeps every group's state forever (there is no
 watermark, so late rows always count); state therefore grows with the number
 of (customer, day) or distinct-word groups, not with the rows.
@@ -104,17 +104,37 @@ def drain(query: StreamingQuery) -> None:
         raise RuntimeError(str(query.exception()))
 
 
+def publish(spark: SparkSession, batch: DataFrame, batch_id: int, name: str, table: str) -> None:
+    """Save one batch's complete result and point view ``name`` of the caller's session at it.
+
+    Batches take turns between two folders, so the view can be queried while the
+    next result is written. Replaying a batch leaves the same rows.
+    """
+    folder = f"{table}/turn={batch_id % 2}"
+    saved = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
+    saved.write.mode("overwrite").parquet(folder)
+    spark.read.schema(saved.schema).parquet(folder).drop("batch_id").createOrReplaceTempView(name)
+
+
+def read_published(spark: SparkSession, paths: StreamPaths, name: str) -> DataFrame:
+    """The newest complete result, also registered as view ``name``; works in a session that ran no batch."""
+    both = spark.read.parquet(paths.table)
+    newest = both.agg(F.max("batch_id")).first()[0]
+    latest = both.where(F.col("batch_id") == F.lit(newest)).drop("batch_id", "turn")
+    latest.createOrReplaceTempView(name)
+    return latest
+
+
 def publish_complete(result: DataFrame, name: str, paths: StreamPaths,
                      state_partitions: int | None = None) -> StreamingQuery:
-    """Run a streaming aggregation in complete mode, overwriting ``paths.table`` after each batch.
+    """Run a streaming aggregation in complete mode, publishing its result as view ``name`` after each batch.
 
-    The overwrite is idempotent, so replaying a batch after a restart leaves
-    the same table. ``state_partitions`` applies when the checkpoint is new.
+    ``state_partitions`` applies when the checkpoint is new.
     """
-    table = paths.table
+    spark = result.sparkSession
 
-    def write(batch: DataFrame, _batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(table)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        publish(spark, batch, batch_id, name, paths.table)
 
     writer = (result.writeStream.outputMode("complete").queryName(name)
               .option("checkpointLocation", paths.checkpoint)
@@ -135,11 +155,8 @@ def append_files(rows: DataFrame, name: str, paths: StreamPaths,
         return writer.start()
 
 
-def read_table(spark: SparkSession, paths: StreamPaths, view: str | None = None) -> DataFrame:
-    df = spark.read.parquet(paths.table)
-    if view:
-        df.createOrReplaceTempView(view)
-    return df
+def read_table(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    return spark.read.parquet(paths.table)
 
 
 # --- jobs ---------------------------------------------------------------------------------------
@@ -148,10 +165,10 @@ def stream_daily_spend(spark: SparkSession, invoices: DataFrame, paths: StreamPa
                        name: str = "customer_purchases", state_partitions: int | None = None) -> DataFrame:
     """Running daily spend per customer from an invoice stream; returns the published table.
 
-    The table is also registered as a view called ``name`` for SQL.
+    After each batch the view called ``name`` has the result so far.
     """
     drain(publish_complete(rel.daily_spend(invoices), name, paths, state_partitions))
-    return read_table(spark, paths, name)
+    return read_published(spark, paths, name)
 
 
 def top_customer_days(table: DataFrame, k: int = 5) -> DataFrame:
@@ -182,7 +199,7 @@ def word_count_stream(spark: SparkSession, lines: DataFrame, paths: StreamPaths,
     """Running count per word of a line stream, published whole after each batch."""
     counts = words_of(lines).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
     drain(publish_complete(counts, name, paths, state_partitions))
-    return read_table(spark, paths, name)
+    return read_published(spark, paths, name)
 
 
 def land_stream(spark: SparkSession, rows: DataFrame, paths: StreamPaths, name: str = "landed") -> DataFrame:
