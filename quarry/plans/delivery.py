@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from quarry.operators import models, stats
 from quarry.operators.models import seeded_split
 from quarry.operators.ordering import with_global_position
+from quarry.sources.parquet import save_as_view
 from quarry.sources.tables import read_table
 from quarry.sources.text import Parsed, parse_comma_records, parse_whitespace_records, read_text_lines
 
@@ -83,9 +84,16 @@ def fit_on_training(rec: DataFrame) -> tuple[float | None, float | None]:
 
 
 def delivery_time_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit delivery time on parcels on a seeded 70% split and score the held-out 30%."""
-    rec = seeded_split(records(spark, data_dir), "line_no")
+    """Fit delivery time on parcels on a seeded 70% split and score the held-out 30%.
+
+    The fitted slope and intercept are saved as ``delivery_time_fit``, lines that
+    do not parse as ``delivery_line_quarantine``.
+    """
+    parsed = parse_delivery(lines(spark, data_dir))
+    save_as_view(parsed.quarantine, "delivery_line_quarantine")
+    rec = seeded_split(parsed.good, "line_no")
     slope, intercept = fit_on_training(rec)
+    save_as_view(spark.createDataFrame([(slope, intercept)], "slope double, intercept double"), "delivery_time_fit")
     pred = F.lit(intercept).cast("double") + F.lit(slope).cast("double") * F.col("parcels")
     return (rec.where(~F.col("is_train"))
             .select("line_no", "parcels", "delivery_time", pred.alias("prediction"))

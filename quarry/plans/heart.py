@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators import models
 from quarry.sources.csv import read_csv_named
+from quarry.sources.parquet import save_as_view
 from quarry.sources.tables import read_table
 from quarry.sources.text import Parsed, parse_whitespace_records
 
@@ -28,7 +29,8 @@ def records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def text_scan_whitespace(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Good heart-study lines as (line_no, group, age, label)."""
+    """Good heart-study lines as (line_no, group, age, label); the others are saved as ``heart_line_quarantine``."""
+    save_as_view(quarantine(spark, data_dir), "heart_line_quarantine")
     return records(spark, data_dir)
 
 
@@ -95,7 +97,11 @@ def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def chd_logistic_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Index the label by frequency, split 70/30, fit on group and age, score the holdout."""
+    """Index the label by frequency, split 70/30, fit on group and age, score the holdout.
+
+    Lines that do not parse are saved as ``heart_line_quarantine``.
+    """
+    save_as_view(quarantine(spark, data_dir), "heart_line_quarantine")
     # The parsed records are read by several passes (index, fit, counts, scoring); keep the
     # narrow numeric table rather than re-parsing the text each time.
     rec = _split_records(spark, data_dir).persist()

@@ -56,3 +56,15 @@ def test_comma_text_skips_one_header_per_file(spark):
     assert good == sorted([("square", "rectangle", "white", "Y"), ("circle", "ellipse", "", "N"),
                            ("square", "ellipse", "grey ", "N"), ("Square", "rectangle", "white", "Y")])
     assert [r["value"] for r in parsed.quarantine.collect()] == ["bad,record"]
+
+
+def test_jobs_save_rejected_lines_and_the_fit_beside_their_result(spark, sf001):
+    good = heart.text_scan_whitespace(spark, sf001).count()
+    rejected = spark.table("heart_line_quarantine")
+    assert rejected.columns == ["line_no", "line"] and rejected.count() > 0
+    assert good + rejected.count() == heart.lines(spark, sf001).count()
+    scored = delivery.delivery_time_holdout(spark, sf001).first()
+    fit = spark.table("delivery_time_fit").first()
+    assert abs(fit["intercept"] + fit["slope"] * scored["parcels"] - scored["prediction"]) < 1e-9
+    kept = delivery.records(spark, sf001).count()
+    assert kept + spark.table("delivery_line_quarantine").count() == delivery.lines(spark, sf001).count()
