@@ -9,6 +9,7 @@ the lexicon are merged by the tokenizer itself, which keeps every id exact.
 from __future__ import annotations
 
 import os
+import re
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
@@ -28,6 +29,11 @@ from quarry.sources.tables import read_table
 
 #: How byte-level BPE splits a text into words, as its published pattern has it.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+#: The same for texts without characters beyond U+017F, whose letters, digits and blanks can be listed.
+LETTERS, DIGITS, BLANKS = "A-Za-zªµºÀ-ÖØ-öø-ſ", "0-9²³¹¼-¾", r"\t-\r \x85\xa0"
+LATIN_WORDS = re.compile(f" ?[{LETTERS}]+|'s|'t|'re|'ve|'m|'ll|'d| ?[{DIGITS}]+| ?[^{BLANKS}{LETTERS}{DIGITS}]+"
+                         f"|[{BLANKS}]+(?![^{BLANKS}])|[{BLANKS}]+")
+LATIN = re.compile(r"[\0-ſ]*")
 LEXICON_WORDS = 65_536
 BLOCK_CHARS = 1_000_000
 MEMO_WORDS = 200_000
@@ -126,6 +132,7 @@ class Encoder:
         self.tokenizer.no_truncation()
         self.special = regex.compile("|".join(
             regex.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()) or r"(?!)")
+        self.model, self.letters = self.tokenizer.model, byte_letters()
         self.lexicon = Lexicon(lexicon_path)
         self.split = pre_tokenizers.ByteLevel(add_prefix_space=False)
         self.same_split, self.other_split = set(map(chr, range(128))), set()
@@ -135,12 +142,14 @@ class Encoder:
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian 32-bit integers."""
         plain = [self._splits_alike(text) and not self.special.search(text) for text in texts]
-        found = [WORDS.findall(text) if simple else [] for text, simple in zip(texts, plain, strict=True)]
+        found = [split_words(text) if simple else [] for text, simple in zip(texts, plain, strict=True)]
         ids = self._word_ids(list(set().union(*found)))
-        return [b"".join([ids[word] for word in words]) if simple else self._bytes(self._merge([text])[0])
+        return [b"".join([ids[word] for word in words]) if simple else self._bytes(
+            self.tokenizer.encode(text, add_special_tokens=False).ids)
                 for text, words, simple in zip(texts, found, plain, strict=True)]
 
     def _word_ids(self, words: list[str]) -> dict[str, bytes]:
+        """Ids of distinct words: remembered, from the lexicon, or merged."""
         if len(self.merged) > MEMO_WORDS:
             self.merged = {}
         ids = {word: self.merged[word] for word in words if word in self.merged}
@@ -148,18 +157,16 @@ class Encoder:
         ranks = self.lexicon.ranks([word.encode() for word in words])
         bounds = self.lexicon.offsets * 4
         ends = np.minimum(ranks + 1, len(bounds) - 1)
-        unseen = []
         for word, rank, begin, end in zip(words, ranks.tolist(), bounds[ranks].tolist(), bounds[ends].tolist(), strict=True):
             if rank >= 0:
                 ids[word] = self.known[begin:end]
             else:
-                unseen.append(word)
-        merged = dict(zip(unseen, map(self._bytes, self._merge(unseen)), strict=True))
-        self.merged.update(merged)
-        return ids | merged
+                ids[word] = self.merged[word] = self._merge(word)
+        return ids
 
-    def _merge(self, texts: list[str]) -> list[list[int]]:
-        return [entry.ids for entry in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
+    def _merge(self, word: str) -> bytes:
+        written = word.encode().decode("latin-1").translate(self.letters)
+        return self._bytes([token.id for token in self.model.tokenize(written)])
 
     @staticmethod
     def _bytes(ids: list[int]) -> bytes:
@@ -170,7 +177,7 @@ class Encoder:
 
         Their Unicode versions may differ; each character is compared once.
         """
-        if text.isascii():
+        if LATIN.fullmatch(text):
             return True
         for char in set(text) - self.same_split:
             probe = f"a{char}1 {char}!"
@@ -179,6 +186,11 @@ class Encoder:
         return self.other_split.isdisjoint(text) if self.other_split else True
 
 
+def split_words(text: str) -> list[str]:
+    """The words that byte-level BPE merges on their own; together they are the text."""
+    return (LATIN_WORDS if LATIN.fullmatch(text) else WORDS).findall(text)
+
+
 def word_counts(docs: DataFrame) -> DataFrame:
     """How often each ``word`` occurs in all texts, as ``n``."""
 
@@ -186,7 +198,7 @@ def word_counts(docs: DataFrame) -> DataFrame:
         for batch in batches:
             found = Counter()
             for text in batch["text"]:
-                found.update(WORDS.findall(text.as_py()))
+                found.update(split_words(text.as_py()))
             yield pa.RecordBatch.from_pydict({"word": pa.array(found, pa.string()), "n": pa.array(found.values(), pa.int64())})
 
     return docs.where("text IS NOT NULL").select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(
