@@ -17,11 +17,13 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import ArrayType, IntegerType, StructType
 from tokenizers import Tokenizer, pre_tokenizers
 
 from quarry.session import work_dir
@@ -35,7 +37,8 @@ LATIN_WORDS = re.compile(f" ?[{LETTERS}]+|'s|'t|'re|'ve|'m|'ll|'d| ?[{DIGITS}]+|
                          f"|[{BLANKS}]+(?![^{BLANKS}])|[{BLANKS}]+")
 LATIN = re.compile(r"[\0-ſ]*")
 LEXICON_WORDS = 65_536
-BLOCK_CHARS = 1_000_000
+BLOCK_BYTES = 1_000_000
+COUNTED_WORDS = 100_000
 MEMO_WORDS = 200_000
 
 
@@ -194,12 +197,18 @@ def split_words(text: str) -> list[str]:
 def word_counts(docs: DataFrame) -> DataFrame:
     """How often each ``word`` occurs in all texts, as ``n``."""
 
+    def rows(found: Counter) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pydict({"word": pa.array(found, pa.string()), "n": pa.array(found.values(), pa.int64())})
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = Counter()
         for batch in batches:
-            found = Counter()
             for text in batch["text"]:
                 found.update(split_words(text.as_py()))
-            yield pa.RecordBatch.from_pydict({"word": pa.array(found, pa.string()), "n": pa.array(found.values(), pa.int64())})
+                if len(found) > COUNTED_WORDS:  # Spark adds up words that are sent several times
+                    yield rows(found)
+                    found = Counter()
+        yield rows(found)
 
     return docs.where("text IS NOT NULL").select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(
         F.sum("n").alias("n"))
@@ -226,24 +235,35 @@ def _encoder(tokenizer_path: str, lexicon_path: str) -> Encoder:
     return Encoder(tokenizer_path, lexicon_path)
 
 
-def encode(docs: DataFrame, tokenizer_path: str, lexicon: str) -> DataFrame:
+def blocks(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Cut a batch between rows into blocks with less than :data:`BLOCK_BYTES` of ``text`` after their first row."""
+    ends = np.cumsum(pc.binary_length(batch["text"]).to_numpy(), dtype=np.int64)
+    cuts = [0, *(np.flatnonzero(np.diff(ends // BLOCK_BYTES)) + 1).tolist(), len(batch)]
+    for start, end in zip(cuts, cuts[1:], strict=False):
+        yield batch.slice(start, end - start)
+
+
+def encode(docs: DataFrame, tokenizer_path: str, lexicon: str, with_decoded: bool = False) -> DataFrame:
     """``doc_id`` and ``ids`` (array of int) of every row; a null or empty text has no ids.
 
     ``lexicon`` is a name from :func:`share_lexicon`. It affects speed, never the ids.
+    ``with_decoded`` adds ``decoded``, as :func:`decode` does, from the ids while a task has them.
     """
 
-    @pandas_udf("array<int>")
-    def ids_of(texts: pd.Series) -> pd.Series:
-        encoder, ids, block, chars = _encoder(tokenizer_path, SparkFiles.get(lexicon)), [], [], 0
-        for text in texts:
-            block.append(text)
-            chars += len(text)
-            if chars > BLOCK_CHARS:  # bounds the words held at a time
-                ids += encoder.encode(block)
-                block, chars = [], 0
-        return pd.Series([np.frombuffer(entry, "<i4") for entry in ids + encoder.encode(block)], dtype=object)
+    def ids_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = _encoder(tokenizer_path, SparkFiles.get(lexicon))
+        for block in (block for batch in batches for block in blocks(batch)):
+            found = encoder.encode(block["text"].to_pylist())
+            ends = np.cumsum([0, *map(len, found)]) // 4
+            ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), "<i4")))
+            columns = {"doc_id": block["doc_id"], "ids": ids}
+            if with_decoded:
+                columns["decoded"] = pa.array([text_of(np.frombuffer(entry, "<i4"), tokenizer_path) for entry in found], pa.string())
+            yield pa.RecordBatch.from_pydict(columns)
 
-    return docs.select("doc_id", ids_of(F.coalesce("text", F.lit(""))).alias("ids"))
+    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    schema = StructType([rows.schema["doc_id"]]).add("ids", ArrayType(IntegerType()))
+    return rows.mapInArrow(ids_of, schema.add("decoded", "string") if with_decoded else schema)
 
 
 def byte_letters() -> dict[int, str]:
@@ -266,23 +286,27 @@ def token_bytes(tokenizer_path: str) -> list[bytes]:
     return [bytes(letters[c] for c in name) if all(c in letters for c in name) else name.encode() for name in names]
 
 
+def text_of(ids: np.ndarray, tokenizer_path: str) -> str:
+    """The text that ids stand for; bytes that aren't UTF-8 become U+FFFD."""
+    table = token_bytes(tokenizer_path)
+    return b"".join([table[i] for i in ids.tolist()]).decode("utf-8", "replace")
+
+
 def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     """Add ``decoded``, the text that ``ids`` stand for; null for null ids."""
 
     @pandas_udf("string")
-    def text_of(ids: pd.Series) -> pd.Series:
-        table = token_bytes(tokenizer_path)
-        return pd.Series([None if entry is None else b"".join([table[i] for i in entry.tolist()]).decode("utf-8", "replace")
-                          for entry in ids], dtype=object)
+    def texts(ids: pd.Series) -> pd.Series:
+        return pd.Series([None if entry is None else text_of(entry, tokenizer_path) for entry in ids], dtype=object)
 
-    return encoded.withColumn("decoded", text_of("ids"))
+    return encoded.withColumn("decoded", texts("ids"))
 
 
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document; returns digests of its ids and of the decoded text."""
     docs = read_table(spark, data_dir, "documents")
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    both = decode(encode(docs, tokenizer, share_lexicon(docs, tokenizer)), tokenizer)
+    both = encode(docs, tokenizer, share_lexicon(docs, tokenizer), with_decoded=True)
     return both.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
                        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))

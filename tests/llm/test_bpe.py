@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import os
 
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 from quarry.llm import bpe
@@ -28,10 +29,20 @@ def test_ids_and_texts_match_the_tokenizer(spark):
     docs = docs.select("doc_id", "text").unionByName(extra)
     tokenizer = Tokenizer.from_file(PATH)
     for size in (5, 1000):
-        rows = bpe.decode(bpe.encode(docs, PATH, bpe.share_lexicon(docs, PATH, size)), PATH).collect()
+        lexicon = bpe.share_lexicon(docs, PATH, size)
+        rows = bpe.decode(bpe.encode(docs, PATH, lexicon), PATH).collect()
         texts = [text or "" for _, text in TEXTS] + [extra.first()["text"]]
         expected = sorted((tokenizer.encode(text, add_special_tokens=False).ids, text) for text in texts)
         assert sorted((r["ids"], r["decoded"]) for r in rows) == expected
+        at_once = bpe.encode(docs, PATH, lexicon, with_decoded=True).collect()
+        assert sorted(at_once, key=str) == sorted(rows, key=str)
+
+
+def test_blocks_keep_every_row_in_order(monkeypatch):
+    monkeypatch.setattr(bpe, "BLOCK_BYTES", 10)
+    texts = ["abc", "", "d" * 35, "e", "fghijklmn", "é" * 6, ""]
+    cut = [block["text"].to_pylist() for block in bpe.blocks(pa.RecordBatch.from_pydict({"text": texts}))]
+    assert sum(cut, []) == texts and len(cut) > 2 and all(len("".join(block[1:]).encode()) < 10 for block in cut)
 
 
 def test_an_empty_table(spark):
