@@ -37,6 +37,8 @@ LATIN_WORDS = re.compile(f" ?[{LETTERS}]+|'s|'t|'re|'ve|'m|'ll|'d| ?[{DIGITS}]+|
                          f"|[{BLANKS}]+(?![^{BLANKS}])|[{BLANKS}]+")
 LATIN = re.compile(r"[\0-ſ]*")
 LEXICON_WORDS = 65_536
+#: A word of the lexicon occurs at least once in so many characters of the corpus.
+LEXICON_SPACING = 8_000_000
 BLOCK_BYTES = 1_000_000
 COUNTED_WORDS = 100_000
 MEMO_WORDS = 200_000
@@ -215,9 +217,15 @@ def word_counts(docs: DataFrame) -> DataFrame:
 
 
 def share_lexicon(docs: DataFrame, tokenizer_path: str, size: int = LEXICON_WORDS) -> str:
-    """Compile the ``size`` most frequent words and send the file to all executors; returns its name."""
+    """Compile the ``size`` most frequent words and send the file to all executors; returns its name.
+
+    Every partition sends its most frequent words to the driver. Rare words stay out
+    of that, so all partitions together send fewer than :data:`LEXICON_SPACING` words.
+    """
     spark = docs.sparkSession
-    frequent = [r["word"] for r in word_counts(docs).orderBy(F.desc("n"), "word").limit(size).collect()]
+    chars = docs.agg(F.sum(F.length("text"))).first()[0] or 0
+    common = word_counts(docs).where(F.col("n") >= chars / LEXICON_SPACING)
+    frequent = [r["word"] for r in common.orderBy(F.desc("n"), "word").limit(size).collect()]
     encoded = Tokenizer.from_file(tokenizer_path).encode_batch(frequent, add_special_tokens=False)
     data = compile_lexicon({word.encode(): entry.ids for word, entry in zip(frequent, encoded, strict=True)})
     folder = work_dir(spark, "lexicon")
