@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.numeric import exact_cost
+from quarry.functions.time import utc_month
 from quarry.operators.ordering import with_global_position
 
 DAY = "1 day"
@@ -146,6 +147,26 @@ def approx_daily_distinct_customers(invoices: DataFrame, rsd: float = 0.01) -> D
                     F.col("customers").cast("bigint").alias("customers")))
 
 
+def country_spend(invoices: DataFrame) -> DataFrame:
+    """Lines, share of the month's lines and total cost per country and UTC month of invoice time.
+
+    The share is taken over the aggregated rows, one per country and month.
+    """
+    totals = (invoices.groupBy("country", utc_month(F.col("invoice_date")).alias("month"))
+              .agg(F.count(F.lit(1)).alias("lines"), F.sum(exact_cost("unit_price", "quantity")).alias("cost")))
+    share = F.col("lines") / F.sum("lines").over(Window.partitionBy("month"))
+    return totals.select("country", "month", "lines", share.alias("line_share"), F.col("cost").cast("double").alias("total_cost"))
+
+
+def random_split(rows: DataFrame, train_share: float = 0.7, seed: int = 5043) -> DataFrame:
+    """Add ``is_train``, drawn for each row on its own, for tables without a key.
+
+    Repeated rows are drawn separately. The draw follows a row's place in its
+    partition: read files directly, as a shuffle may deal rows differently when repeated.
+    """
+    return rows.withColumn("is_train", F.rand(seed) < train_share)
+
+
 QUALITY_CHECKS = [
     "null_customer", "null_price", "zero_price", "negative_price", "cancellation",
     "negative_quantity", "late", "blank_description", "repeated",

@@ -65,6 +65,16 @@ def invoice_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return rel.invoice_quality_report(invoices(spark, data_dir))
 
 
+def invoice_country_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far one country dominates the feed: lines and spend per country and month."""
+    return rel.country_spend(invoices(spark, data_dir))
+
+
+def invoice_random_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """About 70 % of the invoice lines for training, the others for tests."""
+    return rel.random_split(invoices(spark, data_dir))
+
+
 # Daily spend over the registered CSV feed, as SQL text; money summed exactly.
 DAILY_SPEND_FROM_VIEW_SQL = """
 SELECT CAST(customer_id AS BIGINT) AS customer_id,
@@ -161,6 +171,12 @@ WHERE total_cost IS NOT NULL
 QUALIFY pos <= 3
 """
 
+COUNTRY_SPEND_SQL = f"""
+SELECT country, CAST(date_trunc('month', invoice_date AT TIME ZONE 'UTC') AS DATE) AS month, count(*) AS lines,
+       count(*) / sum(count(*)) OVER (PARTITION BY month) AS line_share, CAST(SUM({_COST}) AS DOUBLE) AS total_cost
+FROM invoice_lines GROUP BY 1, 2
+"""
+
 QUALITY_CHECKS_SQL = """
 WITH c AS (
   SELECT count(*) FILTER (WHERE customer_id IS NULL) AS null_customer,

@@ -8,7 +8,6 @@ that setting gets a fresh temporary folder, so tests and laptops still work.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -62,10 +61,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def file_system(spark: SparkSession, path: str):
+    """The file system that Spark uses for ``path``; one without a scheme is on the default file system."""
+    return spark._jvm.org.apache.hadoop.fs.Path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+
+
 def work_dir(spark: SparkSession, label: str) -> str:
     """A fresh, uniquely named folder under the checkpoint root for one run of a job."""
     root = checkpoint_root(spark)
     path = f"{root}/quarry-{label}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
+    file_system(spark, path).mkdirs(spark._jvm.org.apache.hadoop.fs.Path(path))
     return path

@@ -25,7 +25,9 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from quarry.functions.text import split_single_space
+from quarry.functions.time import utc_day
 from quarry.operators import relational as rel
+from quarry.session import file_system, work_dir
 from quarry.sources.csv import EXACT_TEXT
 
 
@@ -60,10 +62,6 @@ _FILESYSTEM_MANAGER = ("org.apache.spark.sql.execution.streaming.checkpointing."
                        "FileSystemBasedCheckpointFileManager")
 
 
-def _is_local(path: str) -> bool:
-    return path.startswith("file:") or "://" not in path
-
-
 @contextmanager
 def checkpoint_settings(spark: SparkSession, checkpoint: str, state_partitions: int | None = None):
     """Settings a query takes when it starts; the session's own values are restored afterwards.
@@ -80,7 +78,7 @@ def checkpoint_settings(spark: SparkSession, checkpoint: str, state_partitions:
     of groups rather than the session default; None keeps the session value.
     """
     wanted: dict[str, str] = {}
-    if _is_local(checkpoint):
+    if file_system(spark, checkpoint).getUri().getScheme() == "file":
         wanted[_CHECKPOINT_MANAGER] = _FILESYSTEM_MANAGER
     if state_partitions:
         wanted["spark.sql.shuffle.partitions"] = str(state_partitions)
@@ -171,6 +169,35 @@ def stream_daily_spend(spark: SparkSession, invoices: DataFrame, paths: StreamPa
     return read_published(spark, paths, name)
 
 
+def late_line_counts(spark: SparkSession, invoices: DataFrame, paths: StreamPaths, name: str = "late_lines",
+                     state_partitions: int | None = None) -> DataFrame:
+    """Running count of lines, and of lines over a day behind their invoice, per UTC day of arrival.
+
+    After each batch the view called ``name`` has the counts so far; returns the final ones.
+    """
+    late = F.unix_micros("arrived_at") - F.unix_micros("invoice_date") > 24 * 3600 * 1_000_000
+    counts = invoices.groupBy(utc_day(F.col("arrived_at")).alias("arrival_day")).agg(
+        F.count(F.lit(1)).alias("lines"), F.count_if(late).alias("late_lines"))
+    drain(publish_complete(counts, name, paths, state_partitions))
+    return read_published(spark, paths, name)
+
+
+def stream_late_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Late invoice lines per arrival day, with the files of ``invoice_lines`` read as a stream."""
+    # A file stream takes a folder or a pattern: this pattern matches the table as a single file, too.
+    path, root = f"{data_dir}/invoice_lines.{{parquet}}", work_dir(spark, "late-lines")
+    stream = file_stream(spark, path, "parquet", spark.read.parquet(path).schema)
+    return late_line_counts(spark, stream, StreamPaths(f"{root}/table", f"{root}/checkpoint"),
+                            state_partitions=spark.sparkContext.defaultParallelism)
+
+
+LATE_LINES_SQL = """
+SELECT CAST(arrived_at AT TIME ZONE 'UTC' AS DATE) AS arrival_day, count(*) AS lines,
+       count(*) FILTER (WHERE arrived_at > invoice_date + INTERVAL 24 HOUR) AS late_lines
+FROM invoice_lines GROUP BY 1
+"""
+
+
 def top_customer_days(table: DataFrame, k: int = 5) -> DataFrame:
     """The k largest customer-day totals; null totals last, ties by earlier day then smaller customer."""
     top = table.orderBy(F.col("total_cost").desc_nulls_last(), F.col("window_start").asc(),

@@ -19,7 +19,7 @@ from quarry.functions.numeric import exact_cost
 from quarry.operators.relational import DAY
 from quarry.session import work_dir
 from quarry.sources.tables import read_table
-from quarry.streaming.ingest import utc_day
+from quarry.functions.time import utc_day
 
 log = logging.getLogger(__name__)
 

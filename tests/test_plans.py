@@ -6,7 +6,9 @@ import contextlib
 import io
 
 import pytest
+from pyspark.sql import functions as F
 
+from quarry.operators.relational import random_split
 from quarry.plans import cards, delivery, figures, heart, members, notes, retail, trees
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
@@ -56,3 +58,10 @@ def test_record_split_runs_once(spark, sf001):
 
 def test_idf_table_is_broadcast(spark, sf001):
     assert "BroadcastHashJoin" in plan_of(notes.tfidf(spark, sf001))
+
+
+def test_random_split_keeps_every_row_and_draws_repeats_apart(spark):
+    rows = spark.range(20_000).selectExpr("id % 2 AS kind")
+    split = random_split(rows)
+    train = {r["kind"]: (r["n"], r["t"]) for r in split.groupBy("kind").agg(F.count("*").alias("n"), F.count_if("is_train").alias("t")).collect()}
+    assert all(n == 10_000 and abs(t / n - 0.7) < 5 * (0.21 / n) ** 0.5 for n, t in train.values())
