@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.numeric import exact_cost
-from quarry.functions.time import utc_month
+from quarry.functions.time import utc_day, utc_month
 from quarry.operators.ordering import with_global_position
+from quarry.session import checkpoint_root
 
 DAY = "1 day"
 
@@ -158,6 +159,32 @@ def country_spend(invoices: DataFrame) -> DataFrame:
     return totals.select("country", "month", "lines", share.alias("line_share"), F.col("cost").cast("double").alias("total_cost"))
 
 
+def customer_rfm_scores(invoices: DataFrame) -> DataFrame:
+    """Score each customer with a purchase from 1 to 5 on recency, number of invoices and spend.
+
+    A score is ``1 + floor(5 w / n)`` for ``w`` of ``n`` customers with a strictly worse
+    value, so equal values share a score. Invoices starting with ``C`` cancel: they
+    lower the spend but are no purchases.
+    """
+    purchase = ~F.col("invoice_no").startswith("C")
+    per_invoice = (invoices.where("customer_id IS NOT NULL").groupBy("customer_id", "invoice_no")
+                   .agg(F.sum(exact_cost("unit_price", "quantity")).alias("cost"), F.max("invoice_date").alias("last")))
+    customers = (per_invoice.groupBy("customer_id")
+                 .agg(F.max(F.when(purchase, F.col("last"))).alias("last"), F.count_if(purchase).alias("invoices"),
+                      F.coalesce(F.sum("cost"), F.lit(0)).alias("spend")).where("invoices > 0"))
+    newest = invoices.agg(F.max("invoice_date").alias("newest"))
+    checkpoint_root(invoices.sparkSession)
+    scored = (customers.crossJoin(F.broadcast(newest))  # a single row
+              .withColumn("recency_days", F.datediff(utc_day(F.col("newest")), utc_day(F.col("last"))))
+              .select("customer_id", "recency_days", "invoices", "spend").checkpoint())
+    n = scored.count()
+    for value, score, worst_first in [("recency_days", "r_score", F.desc), ("invoices", "f_score", F.asc), ("spend", "m_score", F.asc)]:
+        first = with_global_position(scored.select(value), [worst_first(value)]).groupBy(value).agg(F.min("pos").alias("first"))
+        scored = scored.join(first, value).withColumn(score, F.floor((F.col("first") - 1) * 5 / n).cast("int") + 1).drop("first")
+    return scored.select("customer_id", "recency_days", "invoices", F.col("spend").cast("double").alias("spend"),
+                         "r_score", "f_score", "m_score")
+
+
 def random_split(rows: DataFrame, train_share: float = 0.7, seed: int = 5043) -> DataFrame:
     """Add ``is_train``, drawn for each row on its own, for tables without a key.
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.operators import graph
+from quarry.operators.components import components
 from quarry.sources.parquet import write_and_read_back
 from quarry.sources.tables import read_table
 from quarry.session import work_dir
@@ -97,6 +98,19 @@ def graph_subgraph_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.two_hop_paths(v, e)
 
 
+def friend_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Members joined by chains of friend links: each member's group, named by its smallest id, and its size."""
+    people = read_table(spark, data_dir, "members").select("member_id").distinct()
+    links = read_table(spark, data_dir, "member_links").where("relationship = 'friend'")
+    known = (links.join(people.withColumnRenamed("member_id", "src"), "src", "left_semi")
+             .join(people.withColumnRenamed("member_id", "dst"), "dst", "left_semi"))
+    roots = components(known.select(F.col("src").alias("a"), F.col("dst").alias("b")))
+    grouped = (people.join(roots, F.col("member_id") == F.col("node"), "left")
+               .select("member_id", F.coalesce("root", "member_id").alias("group_id")))
+    sizes = grouped.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
+    return grouped.join(sizes, "group_id").select("member_id", "group_id", "group_size")
+
+
 # --- Reference SQL (DuckDB dialect) over the same tables, used by the tests -----------------------
 
 MEMBER_EDGES_SQL = """

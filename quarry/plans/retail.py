@@ -70,6 +70,11 @@ def invoice_country_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     return rel.country_spend(invoices(spark, data_dir))
 
 
+def customer_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers scored on how recently, how often and for how much they bought."""
+    return rel.customer_rfm_scores(invoices(spark, data_dir))
+
+
 def invoice_random_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """About 70 % of the invoice lines for training, the others for tests."""
     return rel.random_split(invoices(spark, data_dir))
@@ -177,6 +182,22 @@ SELECT country, CAST(date_trunc('month', invoice_date AT TIME ZONE 'UTC') AS DAT
 FROM invoice_lines GROUP BY 1, 2
 """
 
+CUSTOMER_SCORES_SQL = f"""
+WITH c AS (
+  SELECT customer_id, max(invoice_date) FILTER (WHERE NOT starts_with(invoice_no, 'C')) AS last,
+         count(DISTINCT invoice_no) FILTER (WHERE NOT starts_with(invoice_no, 'C')) AS invoices, coalesce(SUM({_COST}), 0) AS spend
+  FROM invoice_lines WHERE customer_id IS NOT NULL GROUP BY 1),
+v AS (
+  SELECT *, CAST(date_diff('day', last AT TIME ZONE 'UTC', (SELECT max(invoice_date) FROM invoice_lines) AT TIME ZONE 'UTC')
+                 AS INTEGER) AS recency_days
+  FROM c WHERE invoices > 0)
+SELECT customer_id, recency_days, invoices, CAST(spend AS DOUBLE) AS spend,
+       1 + 5 * (rank() OVER (ORDER BY recency_days DESC) - 1) // count(*) OVER () AS r_score,
+       1 + 5 * (rank() OVER (ORDER BY invoices) - 1) // count(*) OVER () AS f_score,
+       1 + 5 * (rank() OVER (ORDER BY spend) - 1) // count(*) OVER () AS m_score
+FROM v
+"""
+
 QUALITY_CHECKS_SQL = """
 WITH c AS (
   SELECT count(*) FILTER (WHERE customer_id IS NULL) AS null_customer,

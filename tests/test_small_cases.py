@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from quarry.functions.text import split_single_space
 from quarry.operators import entropy, graph, models, neighbors, stats, text
 from quarry.operators.entropy import Split
+from quarry.plans import members
 
 TOL = 1e-6
 
@@ -309,3 +310,20 @@ def test_salted_join_matches_plain_join(spark):
     plain = big.join(small, "k")
     key = lambda r: (r["k"], r["a"], r["b"])
     assert sorted(map(key, salted.collect())) == sorted(map(key, plain.collect()))
+
+
+def test_friend_groups_match_a_walk_over_the_links(spark, sf0001):
+    groups = {r["member_id"]: (r["group_id"], r["group_size"]) for r in members.friend_groups(spark, sf0001).collect()}
+    near = {member: {member} for member in groups}
+    for link in spark.read.parquet(f"{sf0001}/member_links.parquet").where("relationship = 'friend'").collect():
+        if link["src"] in near and link["dst"] in near:
+            near[link["src"]].add(link["dst"])
+            near[link["dst"]].add(link["src"])
+    left = set(near)
+    while left:
+        group, edge = set(), {min(left)}
+        while edge:
+            group |= edge
+            edge = set().union(*(near[member] for member in edge)) - group
+        assert all(groups[member] == (min(group), len(group)) for member in group)
+        left -= group
