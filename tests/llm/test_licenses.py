@@ -1,10 +1,23 @@
 from __future__ import annotations
 
+import pytest
+
 from quarry.llm import licenses
 from tests.llm.odd_rows import no_documents, odd_documents
 
 
-def test_families_unknown_licences_and_other_sentences(spark):
+@pytest.fixture(scope="module")
+def model(spark):
+    return licenses.fit(spark)
+
+
+def families(spark, model, texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = licenses.license_paragraphs(docs, *model).collect()
+    return [sorted(r["family"] for r in found if r["doc_id"] == i) for i in range(len(texts))]
+
+
+def test_families_unknown_licences_and_other_sentences(spark, model):
     texts = {
         1: "Some prose.\nLicensed under the Apache License, Version 2.0.\nMore prose.",
         2: "Released under the MIT License.",
@@ -15,8 +28,15 @@ def test_families_unknown_licences_and_other_sentences(spark):
         7: "No notice here.", 8: None, 9: "",
     }
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
-    model = licenses.fit(spark)
     found = {r["doc_id"]: (r["paragraph"], r["family"]) for r in licenses.license_paragraphs(docs, *model).collect()}
     assert found == {1: (1, "Apache-2.0"), 2: (0, "MIT"), 3: (0, "GPL-3.0"), 4: (0, "CC-BY-NC-4.0"), 5: (0, "unknown")}
     assert licenses.license_paragraphs(odd_documents(spark), *model).count() == 0
     assert licenses.license_paragraphs(no_documents(spark), *model).count() == 0
+
+
+def test_notices_without_the_word_license(spark, model):
+    texts = ["Some prose.\nAll rights reserved.", "Dedicated to the public domain", "CC BY 4.0",
+             "Redistribution and use in source and binary forms, with or without modification, are permitted",
+             "The seats were reserved, and all went well in the end.",
+             "river " * 300 + "Released under the MIT License. " + "river " * 300 + "All rights reserved."]
+    assert families(spark, model, texts) == [["proprietary"], ["unknown"], ["CC-BY-4.0"], ["BSD"], [], ["MIT", "proprietary"]]
