@@ -40,3 +40,10 @@ def test_notices_without_the_word_license(spark, model):
              "The seats were reserved, and all went well in the end.",
              "river " * 300 + "Released under the MIT License. " + "river " * 300 + "All rights reserved."]
     assert families(spark, model, texts) == [["proprietary"], ["unknown"], ["CC-BY-4.0"], ["BSD"], [], ["MIT", "proprietary"]]
+
+
+def test_lines_of_headers_and_licence_texts(spark, model):
+    texts = ["it under the terms of the GNU General Public License as published by", "SPDX-License-Identifier: Apache-2.0",
+             "MIT License", "Permission is hereby granted, free of charge, to any person obtaining a copy",
+             "the Free Software Foundation, either version 3 of the License, or", "SPDX-License-Identifier: GPL-2.0-only"]
+    assert families(spark, model, texts) == [["GPL"], ["Apache-2.0"], ["MIT"], ["MIT"], ["GPL-3.0"], ["GPL-2.0"]]
