@@ -17,10 +17,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-ROLES = ("user", "assistant", "system")
+#: "other" stands for every speaker that has no role of its own here.
+ROLES = ("user", "assistant", "system", "tool", "other")
 STATES = 2 * len(ROLES)  # role and whether the line opens a turn: 2 * role + opens
 #: Speaker names that open a line, before a colon or in brackets.
-NAMES = ("user", "human", "q", "question", "me", "assistant", "ai", "bot", "a", "answer", "system")
+NAMES = ("user", "human", "q", "question", "me", "assistant", "ai", "bot", "a", "answer", "system", "tool", "other")
 MARKER = re.compile(rf"\s*(?:#+\s*|<)?({'|'.join(NAMES)})\s*(?:[:>]|$)\s*", re.IGNORECASE)
 KINDS = (len(NAMES) + 1) * 2 * 2  # marker or none; after an empty line or not; long or not
 LONG_LINE = 160
@@ -36,18 +37,21 @@ class TurnModel:
     emit: np.ndarray
 
 
-def line_kinds(text: str) -> tuple[list[str], np.ndarray]:
-    """The lines that aren't blank, without their markers, and the kind of each."""
-    lines, kinds, gap = [], [], False
+def line_kinds(text: str) -> tuple[list[tuple[list[str], str, int]], np.ndarray]:
+    """The lines that aren't blank and the kind of each.
+
+    A line comes with the blank lines before it and the length of its marker.
+    """
+    lines, kinds, gap = [], [], []
     for line in text.split("\n"):
         if not line.strip():
-            gap = True
+            gap.append(line)
             continue
         marker = MARKER.match(line)
         name = 1 + NAMES.index(marker[1].lower()) if marker else 0
-        lines.append(line[marker.end():] if marker else line)
-        kinds.append((name * 2 + gap) * 2 + (len(line) > LONG_LINE))
-        gap = False
+        lines.append((gap, line, marker.end() if marker else 0))
+        kinds.append((name * 2 + bool(gap)) * 2 + (len(line) > LONG_LINE))
+        gap = []
     return lines, np.array(kinds, np.int64)
 
 
@@ -65,6 +69,9 @@ def fit(labelled: DataFrame) -> TurnModel:
         "states", 1, -1).alias("before"))).alias("at", "line")).where("line.states IS NOT NULL AND line.kinds IS NOT NULL")
     counts = lines.groupBy("line.before", "line.states", "line.kinds").count().collect()
     start, follow, emit = np.ones(STATES), np.ones((STATES, STATES)), np.full((STATES, KINDS), 0.1)
+    for role in ("tool", "other"):  # rare in examples, so their markers are known from the start
+        at = (1 + NAMES.index(role)) * 4
+        emit[2 * ROLES.index(role) + 1, at:at + 4] += 5
     for before, state, kind, n in counts:
         emit[state, kind] += n
         if before < 0:
@@ -91,15 +98,20 @@ def viterbi(kinds: np.ndarray, model: TurnModel) -> np.ndarray:
 
 
 def turns(text: str | None, model: TurnModel) -> list[dict[str, str]]:
-    """The turns of one transcript; none for null or blank text. Empty turns are left out."""
+    """The turns of one transcript; none for null or blank text. Empty turns are left out.
+
+    A marker is cut off only where a turn opens. Blank lines within a turn and
+    the indentation of its lines stay.
+    """
     lines, kinds = line_kinds(text or "")
     found: list[dict] = []
-    for line, state in zip(lines, viterbi(kinds, model) if lines else [], strict=True):
+    for (gap, line, marker), state in zip(lines, viterbi(kinds, model) if lines else [], strict=True):
         role, opens = ROLES[state // 2], state % 2
         if opens or not found or found[-1]["role"] != role:
-            found.append({"role": role, "lines": []})
-        found[-1]["lines"].append(line)
-    joined = [{"role": turn["role"], "text": "\n".join(turn["lines"]).strip()} for turn in found]
+            found.append({"role": role, "lines": [line[marker:]]})
+        else:
+            found[-1]["lines"] += [*gap, line]
+    joined = [{"role": turn["role"], "text": "\n".join(turn["lines"]).lstrip("\r\n").rstrip()} for turn in found]
     return [turn for turn in joined if turn["text"]]
 
 

@@ -27,3 +27,12 @@ def test_roles_are_recovered_also_where_a_marker_is_missing(spark):
 def test_a_model_without_examples_still_parses(spark):
     empty = spark.createDataFrame([], "text string, states array<int>")
     assert len(transcripts.turns("User: a", transcripts.fit(empty))) == 1
+
+
+def test_turn_texts_come_back_whole(spark):
+    model = transcripts.fit(spark.createDataFrame([
+        *CHATS[:1] * 5, ("User: a\n\nb\n\nAssistant: c\n\nd\nA: e", [1, 0, 3, 2, 2])] * 20, "text string, states array<int>"))
+    # A made-up chat with a paragraph break, indented code and a quoted answer.
+    chat = "User: look:\n\n    x = 1\n\nAssistant: it says\nA: yes\n\nTool: 42"
+    assert [(t["role"], t["text"]) for t in transcripts.turns(chat, model)] == [
+        ("user", "look:\n\n    x = 1"), ("assistant", "it says\nA: yes"), ("tool", "42")]
