@@ -31,13 +31,20 @@ def keep_well_formed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates.
+    """Keep one row of each group of near-duplicates: one with the smallest id, or any if no row has an id.
 
-    Rows without an id can't be told apart: they stay if a group has no other rows.
+    Rows are told apart by id and text. Only rows that repeat both are compared
+    again, so the other texts aren't shuffled for it.
     """
-    groups = simhash.near_duplicates(docs, shingle=3, max_bits=2)
-    first = groups.where("doc_id <=> component_id").select(F.col("doc_id").alias("first_id")).distinct()
-    return docs.join(first, docs["doc_id"].eqNullSafe(first["first_id"]), "left_semi")
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.coalesce("doc_id", F.lit(0)).alias("id"),
+                   F.xxhash64("text").alias("content"))
+    groups = simhash.near_duplicates(docs.select(key.alias("doc_id"), "text"), shingle=3, max_bits=2)
+    first = groups.where("doc_id = component_id").groupBy(F.col("doc_id").alias("row_key")).agg(
+        F.count("*").alias("row_copies")).checkpoint()
+    keyed = docs.withColumn("row_key", key)
+    single = keyed.join(first.where("row_copies = 1"), "row_key", "left_semi")
+    repeated = keyed.join(first.where("row_copies > 1"), "row_key", "left_semi").dropDuplicates(["row_key"])
+    return single.unionByName(repeated).drop("row_key")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

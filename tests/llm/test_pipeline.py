@@ -30,3 +30,13 @@ def test_stages_take_odd_rows_and_an_empty_table(spark, sf0001):
 def test_the_whole_run_packs_documents(spark, sf0001):
     pieces = corpus_pipeline.run(spark, sf0001)
     assert pieces.where("length = 0 OR length > 4096").count() == 0 < pieces.count()
+
+
+def test_one_row_of_each_group_stays(spark, sf0001):
+    text = "The quick brown fox jumps over the lazy dog near the old river bank today."
+    rows = [(5, text), (5, text), (7, text), (None, text), (None, "another text without an id"), (None, "another text without an id"),
+            (None, None), (9, "something else entirely stands in this row")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_copies(spark, docs, sf0001).collect()
+    assert sorted((r["doc_id"] or 0, r["text"] or "") for r in kept) == [
+        (0, ""), (0, "another text without an id"), (5, text), (9, "something else entirely stands in this row")]
