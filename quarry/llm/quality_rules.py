@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.columns import bind, words
+from quarry.session import work_dir
 from quarry.sources.tables import read_table
 
 WINDOW = 5
@@ -103,8 +104,17 @@ def ablations(ledger: DataFrame, policy: str = CURRENT_POLICY) -> DataFrame:
 
 
 def document_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measurements, failed rules and the current policy's verdict for every document."""
-    ledger = rule_ledger(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    """Measurements, failed rules and the current policy's verdict for every document.
+
+    The ledger is written to the shared work folder, with the ablations of each
+    policy beside it. Verdicts and ablations are read from the written ledger.
+    """
+    folder = work_dir(spark, "quality-rules")
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    rule_ledger(docs).select("doc_id", "measured", "failed_rules").write.parquet(f"{folder}/ledger")
+    ledger = spark.read.parquet(f"{folder}/ledger")
+    for policy in POLICIES:
+        ablations(ledger, policy).write.parquet(f"{folder}/ablations/policy={policy}")
     m = F.col("measured")
     return ledger.select(
         "doc_id", m["n_words"].alias("n_words"), m["word_chars"].alias("word_chars"),

@@ -40,6 +40,17 @@ def test_ablations_count_what_only_one_rule_rejects(spark):
     assert len(empty) == 5 and not any(r["failing"] for r in empty)
 
 
+def test_the_ledger_and_its_ablations_are_written(spark, sf0001, tmp_path, monkeypatch):
+    monkeypatch.setattr(quality_rules, "work_dir", lambda *_: str(tmp_path))
+    judged = quality_rules.document_rules(spark, sf0001)
+    ledger = spark.read.parquet(f"{tmp_path}/ledger")
+    assert ledger.columns == ["doc_id", "measured", "failed_rules"] and ledger.count() == judged.count() > 0
+    saved = spark.read.parquet(f"{tmp_path}/ablations")
+    for policy, rules in quality_rules.POLICIES.items():
+        found = saved.where(F.col("policy") == policy).drop("policy").collect()
+        assert len(found) == len(rules) and sorted(found) == sorted(quality_rules.ablations(ledger, policy).collect())
+
+
 def test_held_out_labels_are_predicted(spark, sf001):
     scored = quality_model.document_quality(spark, sf001)
     judged = scored.where("held_out").join(read_table(spark, sf001, "labels"), "doc_id")
