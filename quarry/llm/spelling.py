@@ -1,15 +1,15 @@
 """Spelling variants: words one edit apart, found through pivotal grams.
 
 Every word picks two disjoint bigrams among its rarest. One edit can spoil only
-one of them, so the other one stands in each word that is one edit away, at
-most one place further, and among that word's own rarest bigrams, or else the
-same holds with the words swapped. Few words share a rare bigram at the same
-place, so few pairs have to be compared.
+one of them, so the other one stands in each word that is one edit away, and
+among that word's own rarest bigrams, or else the same holds with the words
+swapped. The edit lies on one side of the kept bigram, so it has the same place
+from the start or from the end of both words, and the letters up to there agree.
+Few words share a rare bigram that way, so few pairs have to be compared.
 """
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from collections.abc import Iterator
 
@@ -18,20 +18,25 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from xxhash import xxh64_intdigest
 
 from quarry.session import checkpoint_root
 
-WORD = re.compile("[A-Za-zÀ-ÿ]+")
-LOWER = {upper: upper + 32 for upper in range(65, 91)}
+LETTERS = "A-Za-zÀ-ÿ"
+BLANKED = bytes(code if 65 <= code <= 90 or 97 <= code <= 122 or code >= 0xC0 else 32 for code in range(256))
 RARE_GRAMS = 3  # for bigrams and one edit: one more than the grams that an edit can spoil
 HELD_WORDS = 500_000
-MARKS = "prefix array<struct<gram: int, place: int>>, pivots array<struct<gram: int, place: int>>"
+KEYS = "held array<long>, sought array<long>, letters long"
+
+
+def words_of(text: str) -> list[str]:
+    """Runs of basic and accented Latin letters, with A-Z in lower case."""
+    return text.encode("latin-1", "replace").lower().translate(BLANKED).decode("latin-1").split()
 
 
 def word_counts(docs: DataFrame, min_length: int = 6, min_count: int = 5) -> DataFrame:
     """``word`` and ``n``, its number in all texts, of words with enough letters and occurrences.
 
-    Words are runs of basic and accented Latin letters; only A-Z change case.
     Tasks add up their texts' words before anything is shuffled.
     """
 
@@ -39,14 +44,14 @@ def word_counts(docs: DataFrame, min_length: int = 6, min_count: int = 5) -> Dat
         held: Counter[str] = Counter()
         for batch in batches:
             for text in batch["text"]:
-                held.update(WORD.findall(text.as_py()))
+                held.update(words_of(text.as_py()))
                 if len(held) > HELD_WORDS:
                     yield rows(held)
                     held.clear()
         yield rows(held)
 
     def rows(held: Counter[str]) -> pa.RecordBatch:
-        long = [(word.translate(LOWER), n) for word, n in held.items() if len(word) >= min_length]
+        long = [(word, n) for word, n in held.items() if len(word) >= min_length]
         return pa.RecordBatch.from_pydict({"word": pa.array([word for word, _ in long], pa.string()),
                                            "n": pa.array([n for _, n in long], pa.int64())})
 
@@ -83,6 +88,21 @@ def marks(word: str, ranks: dict[str, int]) -> tuple[list[tuple[int, int]], list
     return prefix, best
 
 
+def side_keys(word: str, grams: list[tuple[int, int]]) -> list[int]:
+    """For each gram, a digest of the word up to its end and one of the word from its start on."""
+    encoded = word.encode("utf-16-le")  # two bytes a letter
+    return [key - 2**63 for _, place in grams for key in (xxh64_intdigest(encoded[:2 * place + 4], 0),
+                                                          xxh64_intdigest(encoded[2 * place:], 1))]
+
+
+def letter_parity(word: str) -> int:
+    """A bit per letter, set if the word has an odd number of them. One edit changes at most two bits."""
+    bits = 0
+    for letter in word:
+        bits ^= 1 << ord(letter) % 63
+    return bits
+
+
 def near_pairs(words: DataFrame) -> DataFrame:
     """Pairs ``a``, ``b`` of different ``words`` with one letter inserted, deleted or replaced, in both directions.
 
@@ -90,24 +110,22 @@ def near_pairs(words: DataFrame) -> DataFrame:
     """
     ranks = gram_ranks(words)
 
-    @pandas_udf(MARKS)
-    def marks_of(column: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([[[{"gram": gram, "place": place} for gram, place in part] for part in marks(word, ranks)]
-                             for word in column], columns=["prefix", "pivots"])
-
-    marked = words.select("word", F.char_length("word").alias("length"), marks_of("word").alias("marks"))
-    pivots = marked.select(F.col("word").alias("a"), "length", F.explode("marks.pivots").alias("mark"))
-    # (change of length, change of place) from a word to one that is one edit away
-    moves = F.array(*[F.struct(F.lit(longer).alias("longer"), F.lit(later).alias("later"))
-                      for longer, later in [(0, 0), (1, 0), (1, 1), (-1, 0), (-1, -1)]])
-    sought = pivots.withColumn("move", F.explode(moves)).select(
-        "a", "mark.gram", (F.col("mark.place") + F.col("move.later")).alias("place"),
-        (F.col("length") + F.col("move.longer")).alias("length"))
-    held = marked.select(F.col("word").alias("b"), "length", F.explode("marks.prefix").alias("mark")).select(
-        "b", "length", "mark.gram", "mark.place")
-    found = sought.join(held, ["gram", "place", "length"]).where(
-        (F.col("a") != F.col("b")) & (F.levenshtein("a", "b", 1) == 1)).select("a", "b")
-    return found.unionByName(found.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
+    @pandas_udf(KEYS)
+    def keys_of(column: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([[*(side_keys(word, part) for part in marks(word, ranks)), letter_parity(word)] for word in column],
+                            columns=["held", "sought", "letters"])
+
+    keyed = words.select("word", F.char_length("word").alias("length"), keys_of("word").alias("keys")).checkpoint()
+    near_lengths = F.explode(F.array(F.col("length") - 1, F.col("length"), F.col("length") + 1))
+    sought = keyed.select(F.col("word").alias("a"), F.col("keys.letters").alias("a_letters"), near_lengths.alias("length"),
+                          "keys.sought").withColumn("key", F.explode("sought")).drop("sought")
+    held = keyed.select(F.col("word").alias("b"), F.col("keys.letters").alias("b_letters"), "length",
+                        F.explode("keys.held").alias("key"))
+    alike = F.bit_count(F.col("a_letters").bitwiseXOR(F.col("b_letters"))) <= 2  # spares most pairs the full comparison
+    found = sought.join(held, ["key", "length"]).where(
+        alike & (F.col("a") != F.col("b")) & (F.levenshtein("a", "b", 1) == 1))
+    both = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
+    return found.select(F.explode(both).alias("pair")).select("pair.a", "pair.b").distinct()
 
 
 def variants(docs: DataFrame, min_length: int = 6, min_count: int = 5, ratio: int = 5) -> DataFrame:
