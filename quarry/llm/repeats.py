@@ -14,14 +14,14 @@ the input, and each task picks up the part about its own rows.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.dataset as ds
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from xxhash import xxh64_intdigest
@@ -35,7 +35,8 @@ GRAM_BYTES = 16
 BATCHES = 4
 SLICE_BYTES = 4 << 20
 MIXERS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93)
-SUFFIX = "key long, row long, first long, size int"
+BLOCK_WINDOWS = 16
+WINDOWS = "row long, at long, before int, size int"
 
 
 def spacing(match: int) -> int:
@@ -44,7 +45,7 @@ def spacing(match: int) -> int:
 
 
 def kept_suffixes(data: bytes, match: int = MATCH_BYTES) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The kept suffixes of a text, and for each the ``first`` window it stands for and their number.
+    """Where the kept suffixes of a text start, how far before that their first window starts, and how many windows they have.
 
     A window is a string of ``match`` bytes. Each window belongs to the suffix
     that starts at its smallest gram hash within the first :func:`spacing`
@@ -67,7 +68,7 @@ def kept_suffixes(data: bytes, match: int = MATCH_BYTES) -> tuple[np.ndarray, np
         first = np.flatnonzero(np.diff(chosen, prepend=-1))
         parts.append((chosen[first] + start, first + start, np.diff(first, append=len(chosen))))
     at, first, size = (np.concatenate(part) for part in zip(*parts, strict=True))
-    return at, first, size
+    return at, at - first, size
 
 
 def suffix_array(rows: DataFrame, match: int = MATCH_BYTES) -> DataFrame:
@@ -77,23 +78,20 @@ def suffix_array(rows: DataFrame, match: int = MATCH_BYTES) -> DataFrame:
     there on, which is what makes two suffixes match.
     """
     shared = match - spacing(match) + 1
+    schema = f"key long, {WINDOWS}"
 
     def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in (block for batch in batches for block in blocks(batch)):
-            keys, numbers, firsts, sizes = [], [], [], []
+            keys, found = [], []
             for row, text in zip(block["row"].to_pylist(), block["text"].cast(pa.binary()).to_pylist(), strict=True):
                 if len(text) >= match:
-                    at, first, size = kept_suffixes(text, match)
+                    at, before, size = kept_suffixes(text, match)
                     keys += [xxh64_intdigest(text[i:i + shared]) for i in at.tolist()]
-                    numbers.append(np.full(len(at), row))
-                    firsts.append(first)
-                    sizes.append(size)
+                    found.append((np.full(len(at), row), at, before, size))
             if keys:
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.array(keys, np.uint64).view(np.int64)), pa.array(np.concatenate(numbers)),
-                     pa.array(np.concatenate(firsts)), pa.array(np.concatenate(sizes), pa.int32())], ["key", "row", "first", "size"])
+                yield _batch(schema, np.array(keys, np.uint64).view(np.int64), *map(np.concatenate, zip(*found, strict=True)))
 
-    return rows.select("row", "text").mapInArrow(suffixes, SUFFIX).sortWithinPartitions("key")
+    return rows.select("row", "text").mapInArrow(suffixes, schema).sortWithinPartitions("key")
 
 
 @dataclass
@@ -144,7 +142,7 @@ class SuffixIndex:
 
     def suffixes(self) -> DataFrame:
         """The suffixes of all levels."""
-        return self.spark.read.schema(SUFFIX).parquet(*[path for path, _ in self.levels])
+        return self.spark.read.parquet(*[path for path, _ in self.levels])
 
 
 def find_repeats(docs: DataFrame, match: int = MATCH_BYTES, batches: int = BATCHES) -> DataFrame:
@@ -168,23 +166,21 @@ def find_repeats(docs: DataFrame, match: int = MATCH_BYTES, batches: int = BATCH
     for number in range(batches):
         found = index.add(suffix_array(rows.where(F.col("row") % batches == number), match))
         shared = found if shared is None else shared.unionByName(found)
-    members = _variants(rows, _by_partition(index.suffixes().join(shared, "key", "left_semi"), f"{folder}/shared"), match)
-    members.write.parquet(f"{folder}/members")
-    members = spark.read.parquet(f"{folder}/members")
-
-    # Equal variants answer for all their windows at once. Only keys with several variants need single windows.
-    variants = members.groupBy("key", "variant").agg(F.count("*").alias("n"), F.min(F.struct("row", "first", "size")).alias("one"))
-    variants.write.parquet(f"{folder}/variants")
-    variants = spark.read.parquet(f"{folder}/variants")
-    mixed = variants.groupBy("key").agg(F.min("variant").alias("low"), F.max("variant").alias("high")).where("low < high")
-    compared = variants.join(mixed, "key", "left_semi").select("key", "one.*", (F.col("n") == 1).alias("alone"))
-    _windows(rows, _by_partition(compared, f"{folder}/compared"), match).write.parquet(f"{folder}/windows")
-    windows = spark.read.parquet(f"{folder}/windows")
-    repeated = windows.groupBy("key", "window").count().where("count > 1")
-    whole = members.join(variants.where("n > 1"), ["key", "variant"], "left_semi")
-    single = windows.where("alone").join(repeated, ["key", "window"], "left_semi")
-    spans = whole.select("row", "first", (F.col("first") + F.col("size") + (match - 1)).alias("end")).unionByName(
-        single.select("row", F.col("at").alias("first"), (F.col("at") + match).alias("end")))
+    sought = index.suffixes().join(shared, "key", "left_semi").select("row", "at", "before", "size", F.lit(True).alias("alone"))
+    spans = None
+    for block in (spacing(match), BLOCK_WINDOWS, 1):
+        # Equal blocks answer for all their windows at once. Unequal ones with a common core are cut into smaller blocks.
+        found = f"{folder}/blocks-{block}"
+        _blocks(rows, _by_partition(sought, f"{found}-sought"), match, block).write.parquet(found)
+        blocks_found = spark.read.parquet(found)
+        classes = blocks_found.groupBy("core", "whole").agg(F.count("*").alias("n"), F.min(
+            F.struct("row", "at", "before", "size")).alias("one"), F.min("alone").alias("alone"))
+        equal = blocks_found.where("alone").join(classes.where("n > 1"), ["core", "whole"], "left_semi").select(
+            "row", (F.col("at") - F.col("before")).alias("first"),
+            (F.col("at") - F.col("before") + F.col("size") + (match - 1)).alias("end"))
+        spans = equal if spans is None else spans.unionByName(equal)
+        mixed = classes.groupBy("core").agg(F.min("whole").alias("low"), F.max("whole").alias("high")).where("low < high")
+        sought = classes.join(mixed, "core", "left_semi").select("one.*", F.expr("alone AND n = 1").alias("alone"))
     return _cut(rows, _by_partition(spans, f"{folder}/spans"))
 
 
@@ -204,72 +200,80 @@ def _by_partition(found: DataFrame, folder: str) -> str:
     return path.toString().replace("file:/", "file:///", 1) if path.toString().startswith("file:/") else path.toString()
 
 
-def _about(rows: DataFrame, folder: str, schema: str | StructType, answer: Callable, every: bool = False) -> DataFrame:
-    """Call ``answer(row, text, found)`` for texts that ``folder`` has rows about, or for every one.
-
-    ``found`` has the columns of these rows as arrays. The answers are record batches.
-    """
-
-    def answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, owners = None, np.empty(0, np.int64)
-        for block in (block for batch in batches for block in blocks(batch)):
-            numbers = block["row"].to_numpy()
-            if table is None:
-                store, top = fs.FileSystem.from_uri(folder)
-                path = f"{top}/part={numbers[0] >> 33}"
-                exists = store.get_file_info(path).type == fs.FileType.Directory
-                table = ds.dataset(path, filesystem=store, format="parquet").to_table().sort_by("row") if exists else pa.table({"row": owners})
-                owners = table["row"].to_numpy()
+def _batch(schema: str, *columns: np.ndarray) -> pa.RecordBatch:
+    """A record batch of integer or boolean columns, typed as in ``schema``."""
+    kinds = {"long": pa.int64(), "int": pa.int32(), "boolean": pa.bool_()}
+    names = [column.split() for column in schema.split(", ")]
+    return pa.RecordBatch.from_arrays([pa.array(column, kinds[kind]) for column, (_, kind) in zip(columns, names, strict=True)],
+                                      [name for name, _ in names])
+
+
+def _with_found(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[tuple[pa.RecordBatch, dict, np.ndarray, np.ndarray]]:
+    """Blocks of texts, what ``folder`` has about their partition, and from where to where each text's part reaches."""
+    columns: dict[str, np.ndarray] = {}
+    for block in (block for batch in batches for block in blocks(batch)):
+        numbers = block["row"].to_numpy()
+        if not columns:
+            store, top = fs.FileSystem.from_uri(folder)
+            path = f"{top}/part={numbers[0] >> 33}"
+            columns = {"row": np.empty(0, np.int64)}
+            if store.get_file_info(path).type == fs.FileType.Directory:
+                table = ds.dataset(path, filesystem=store, format="parquet").to_table().sort_by("row")
                 columns = {name: table[name].to_numpy() for name in table.column_names}
-            starts, ends = np.searchsorted(owners, numbers), np.searchsorted(owners, numbers, "right")
-            for i in range(len(block)) if every else np.flatnonzero(ends > starts):
-                text = block["text"][int(i)].as_buffer()
-                yield from answer(block.slice(i, 1), bytes(text), {name: part[starts[i]:ends[i]] for name, part in columns.items()})
-
-    return rows.mapInArrow(answers, schema)
-
+        yield block, columns, np.searchsorted(columns["row"], numbers), np.searchsorted(columns["row"], numbers, "right")
 
-def _variants(rows: DataFrame, folder: str, match: int) -> DataFrame:
-    """For each suffix in ``folder``, ``variant``: a digest of the string that its windows cover."""
 
-    def digests(_, text: bytes, found: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
-        spans = zip(found["first"].tolist(), (found["first"] + found["size"] + match - 1).tolist(), strict=True)
-        variant = np.array([xxh64_intdigest(text[a:b]) for a, b in spans], np.uint64).view(np.int64)
-        yield pa.RecordBatch.from_pydict({name: found[name] for name in ("key", "row", "first", "size")} | {"variant": variant})
+def _blocks(rows: DataFrame, folder: str, match: int, most: int) -> DataFrame:
+    """Cut the windows listed in ``folder`` into blocks of at most ``most``, by their distance from their suffix.
 
-    return _about(rows, folder, f"{SUFFIX}, variant long", digests)
-
-
-def _windows(rows: DataFrame, folder: str, match: int) -> DataFrame:
-    """A digest of each single window of the suffixes in ``folder``."""
-
-    def digests(_, text: bytes, found: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
-        size = found["size"]
-        at = np.repeat(found["first"] - np.cumsum(size) + size, size) + np.arange(size.sum())
-        window = np.array([xxh64_intdigest(text[i:i + match]) for i in at.tolist()], np.uint64).view(np.int64)
-        yield pa.RecordBatch.from_pydict({"key": np.repeat(found["key"], size), "window": window, "row": np.repeat(found["row"], size),
-                                          "at": at, "alone": np.repeat(found["alone"], size)})
-
-    return _about(rows, folder, "key long, window long, row long, at long, alone boolean", digests)
+    ``whole`` is a digest of the string that a block covers, ``core`` one of
+    the bytes that all windows of a full block share.
+    """
+    schema = f"core long, whole long, {WINDOWS}, alone boolean"
+
+    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, found, starts, ends in _with_found(batches, folder):
+            cores, wholes, parts = [], [], []
+            for i in np.flatnonzero(ends > starts).tolist():
+                text = bytes(block["text"][i].as_buffer())
+                own = {name: column[starts[i]:ends[i]] for name, column in found.items()}
+                low, high = (own["before"] - own["size"] + 1) // most, own["before"] // most
+                n = high - low + 1
+                of = np.repeat(np.arange(len(n)), n)
+                number = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n - low, n)
+                at, before = own["at"][of], np.minimum(own["before"][of], number * most + most - 1)
+                size = before - np.maximum((own["before"] - own["size"] + 1)[of], number * most) + 1
+                first, core = at - before, at - number * most
+                wholes += [xxh64_intdigest(text[a:b]) for a, b in zip(first.tolist(), (first + size + match - 1).tolist(), strict=True)]
+                cores += [xxh64_intdigest(text[a:a + match - most + 1], 1) for a in core.tolist()]
+                parts.append((own["row"][of], at, before, size, own["alone"][of]))
+            if parts:
+                yield _batch(schema, np.array(cores, np.uint64).view(np.int64), np.array(wholes, np.uint64).view(np.int64),
+                             *map(np.concatenate, zip(*parts, strict=True)))
+
+    return rows.select("row", "text").mapInArrow(digests, schema)
 
 
 def _cut(rows: DataFrame, folder: str) -> DataFrame:
     """Join touching spans of each text and cut them out."""
 
-    def cut(row: pa.RecordBatch, text: bytes, found: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
-        spans: list[list[int]] = []
-        if len(found["row"]):
-            for first, end in sorted(zip(found["first"].tolist(), found["end"].tolist(), strict=True)):
-                if spans and first <= spans[-1][1]:
-                    spans[-1][1] = max(spans[-1][1], end)
-                else:
-                    spans.append([first, end])
-        edges = [0, *(edge for span in spans for edge in span), len(text)]
-        kept = b"".join([text[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True)])
-        yield pa.RecordBatch.from_arrays(
-            [row["doc_id"], row["text"], pa.array([[{"first": a, "end": b} for a, b in spans]], kind), pa.array([kept], pa.binary())],
-            ["doc_id", "text", "spans", "kept"])
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, found, starts, ends in _with_found(batches, folder):
+            spans, kept = [], []
+            for i, text in enumerate(block["text"].cast(pa.binary()).to_pylist()):
+                own: list[list[int]] = []
+                if ends[i] > starts[i]:
+                    for first, end in sorted(zip(*(found[name][starts[i]:ends[i]].tolist() for name in ("first", "end")), strict=True)):
+                        if own and first <= own[-1][1]:
+                            own[-1][1] = max(own[-1][1], end)
+                        else:
+                            own.append([first, end])
+                edges = [0, *(edge for span in own for edge in span), len(text)]
+                kept.append(b"".join([text[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True)]))
+                spans.append([{"first": a, "end": b} for a, b in own])
+            yield pa.RecordBatch.from_arrays([block["doc_id"], block["text"], pa.array(spans, kind), pa.array(kept, pa.binary())],
+                                             ["doc_id", "text", "spans", "kept"])
 
     kind = pa.list_(pa.struct([("first", pa.int64()), ("end", pa.int64())]))
     added = StructType.fromDDL("text string, spans array<struct<first: bigint, end: bigint>>, kept binary")
-    return _about(rows, folder, StructType([rows.schema["doc_id"], *added]), cut, every=True)
+    return rows.mapInArrow(cut, StructType([rows.schema["doc_id"], *added]))

@@ -62,9 +62,10 @@ def test_levels_merge_like_the_digits_of_a_binary_number(spark):
 
 def test_windows_are_divided_among_the_suffixes():
     text = passages(random.Random(1), 1)[0].encode() * 3
-    at, first, size = kept_suffixes(text, 100)
+    at, before, size = kept_suffixes(text, 100)
+    first = at - before
     assert first[0] == 0 and (first[1:] == first[:-1] + size[:-1]).all() and first[-1] + size[-1] == len(text) - 99
-    assert ((at >= first + size - 1) & (at < first + 62)).all()
+    assert (before >= size - 1).all() and (before < 62).all()
 
 
 def test_odd_rows_and_an_empty_table(spark):
