@@ -20,7 +20,7 @@ sums per vertex combine map-side and need neither.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.skew import DEFAULT_BUCKETS, DEFAULT_HOT_FRACTION, hot_keys, salted_join
@@ -85,6 +85,28 @@ def two_hop_paths(vertices: DataFrame, edges: DataFrame, keep: Column | None = N
     return paths.select("x", "y", "z", (F.col("m1") * F.col("m2")).alias("paths"))
 
 
+def suggestions(vertices: DataFrame, edges: DataFrame, relationship: str, k: int, vid: str = "id") -> DataFrame:
+    """For each vertex the ``k`` others that most of the vertices it points at point at, too.
+
+    Only edges of one ``relationship`` between different vertices lead on, each
+    once. ``via`` counts the vertices in between. Whoever has an edge of any
+    relationship from the vertex is left out; ties go to the smaller id. Widely
+    followed vertices are hot in the middle of a path, so their followers are
+    spread over salted tasks, where partial counts are added up first.
+    """
+    checkpoint_root(vertices.sparkSession)
+    follows = member_edges(vertices, edges.where((F.col("relationship") == relationship) & (F.col("src") != F.col("dst")))
+                           .select("src", "dst").distinct(), vid).checkpoint()
+    first = follows.select(F.col("src").alias("x"), F.col("dst").alias("y"))
+    second = follows.select(F.col("src").alias("y"), F.col("dst").alias("z"))
+    counts = (salted_join(first, second, ["y"], hot=hot_keys(first, ["y"])).where("x != z")
+              .groupBy("x", "z").agg(F.count(F.lit(1)).alias("via")))
+    linked = edges.select(F.col("src").alias("x"), F.col("dst").alias("z"))
+    order = Window.partitionBy("x").orderBy(F.desc("via"), "z")
+    return (counts.join(linked, ["x", "z"], "left_anti").withColumn("rank", F.row_number().over(order))
+            .where(F.col("rank") <= k).select("x", "rank", "z", "via"))
+
+
 def mutual_pairs(vertices: DataFrame, edges: DataFrame, keep: Column | None = None,
                  vid: str = "id", attr: str = "age") -> DataFrame:
     """Ordered pairs (a, b) with edges both ways; matches = m(a→b)·m(b→a)."""

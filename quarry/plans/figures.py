@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import entropy
+from quarry.operators.decision_tree import grow_tree
 from quarry.operators.entropy import Split
 from quarry.sources.tables import read_table
 from quarry.sources.text import Parsed, parse_comma_records, read_text_lines
@@ -42,6 +43,12 @@ def information_gain_nested(spark: SparkSession, data_dir: str) -> DataFrame:
     return entropy.nested_gains(figures(spark, data_dir), "body", ["head", "color"], positive())
 
 
+def figure_decision_tree(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All nodes of a tree that predicts the label from head, body and color."""
+    return grow_tree(figures(spark, data_dir), FEATURES, positive()).select(
+        "path", "n", "n_pos", "split_on", "gain", F.when(F.col("positive"), "Y").otherwise("N").alias("prediction"))
+
+
 REPORT_SPLITS = [
     Split("head", (), ("head",)),
     Split("body", (), ("body",)),

@@ -72,6 +72,12 @@ def _subgraph(spark: SparkSession, data_dir: str):
                           F.col("age") > 30, F.col("relationship") == "friend")
 
 
+def member_suggestions(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Up to k members for each member to follow, those followed by most of the members that it follows."""
+    found = graph.suggestions(vertices(spark, data_dir), edges(spark, data_dir), "follow", k)
+    return found.select(F.col("x").alias("member_id"), "rank", F.col("z").alias("suggested_id"), "via")
+
+
 def graph_subgraph(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vertex and edge counts of the subgraph of members over 30 and friend links."""
     v, e = _subgraph(spark, data_dir)
@@ -227,3 +233,15 @@ def social_graph_report(spark: SparkSession, data_dir: str, out_dir: str | None
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+SUGGESTIONS_SQL = """
+WITH f AS (SELECT DISTINCT src, dst FROM member_links
+           WHERE relationship = 'follow' AND src <> dst
+             AND src IN (SELECT member_id FROM members) AND dst IN (SELECT member_id FROM members)),
+     c AS (SELECT a.src AS member_id, b.dst AS suggested_id, count(*) AS via
+           FROM f a JOIN f b ON a.dst = b.src WHERE a.src <> b.dst GROUP BY 1, 2),
+     o AS (SELECT c.* FROM c ANTI JOIN member_links l ON l.src = c.member_id AND l.dst = c.suggested_id)
+SELECT member_id, CAST(row_number() OVER (PARTITION BY member_id ORDER BY via DESC, suggested_id) AS INTEGER) AS rank,
+       suggested_id, via
+FROM o QUALIFY rank <= 5
+"""

@@ -10,11 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import relational as rel
+from quarry.operators.baskets import closest_items
 from quarry.sources.csv import read_csv_inferred
 from quarry.sources.parquet import write_parquet
 from quarry.sources.tables import read_table
 from quarry.session import work_dir
 
+PRODUCT_CODE = r"\A[0-9]{5}[A-Za-z]?\z"
+
 
 def invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "invoice_lines")
@@ -45,6 +48,13 @@ def sql_over_view(spark: SparkSession, data_dir: str) -> DataFrame:
     return rel.ranked_view_query(spark, rel.daily_spend(invoices(spark, data_dir)))
 
 
+def products_bought_together(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """For each product the k others whose invoices overlap most with its own; cancellations and charges don't count."""
+    bought = invoices(spark, data_dir).where(~F.col("invoice_no").startswith("C") & F.col("stock_code").rlike(PRODUCT_CODE))
+    contents = bought.select(F.col("invoice_no").alias("basket"), F.col("stock_code").alias("item"))
+    return closest_items(contents, k).withColumnsRenamed({"item": "stock_code", "other": "other_code"})
+
+
 def daily_top_customers(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     """The k biggest spenders of each UTC day."""
     return rel.daily_top_customers(rel.daily_spend(invoices(spark, data_dir)), k)
@@ -214,3 +224,16 @@ SELECT "check", CAST(n AS BIGINT) AS n FROM c
 UNPIVOT (n FOR "check" IN (null_customer, null_price, zero_price, negative_price, cancellation,
                             negative_quantity, late, blank_description, repeated))
 """
+
+BOUGHT_TOGETHER_SQL = """
+WITH i AS (SELECT DISTINCT invoice_no, stock_code FROM invoice_lines
+           WHERE invoice_no NOT LIKE 'C%' AND regexp_full_match(stock_code, '[0-9]{5}[A-Za-z]?')),
+     n AS (SELECT stock_code, count(*) AS n FROM i GROUP BY 1),
+     p AS (SELECT a.stock_code, b.stock_code AS other_code, count(*) AS together
+           FROM i a JOIN i b ON a.invoice_no = b.invoice_no AND a.stock_code <> b.stock_code GROUP BY 1, 2),
+     o AS (SELECT p.*, together / (a.n + b.n - together) AS overlap
+           FROM p JOIN n a ON a.stock_code = p.stock_code JOIN n b ON b.stock_code = p.other_code)
+SELECT stock_code, CAST(row_number() OVER (PARTITION BY stock_code ORDER BY overlap DESC, other_code) AS INTEGER) AS rank,
+       other_code, together, overlap
+FROM o QUALIFY rank <= 5
+"""
