@@ -2,6 +2,8 @@ from __future__ import annotations
 
 import hashlib
 
+from pyspark.sql import functions as F
+
 from quarry.llm import warc
 
 PAGES = "page_id long, url string, html string"
@@ -28,3 +30,29 @@ def test_no_pages(spark, tmp_path):
     pages = spark.createDataFrame([], PAGES)
     folder = f"file://{tmp_path}"
     assert warc.read_chunks(warc.write_archives(warc.mark_revisits(pages), folder), folder).count() == 0
+
+
+def test_large_and_missing_ids_and_many_readers(spark, tmp_path):
+    text, far = "x" * 200, 2**60 + 1
+    rows = [(far, "", text), (far + 1, "", text), (None, "", text), (None, "", "y" * 200), *((i, "", str(i) * 200) for i in range(40))]
+    folder = f"file://{tmp_path}"
+    archives = warc.write_archives(warc.mark_revisits(spark.createDataFrame(rows, PAGES)).repartition(8), folder)
+    chunks = warc.read_chunks(archives, folder)
+    found = {(r["page_id"], r["record_type"], r["refers_to"]) for r in chunks.collect()}
+    assert found == {(far, "response", None), (far + 1, "revisit", far), (None, "revisit", far), (None, "response", None),
+                     *((i, "response", None) for i in range(40))}
+    assert archives.count() > 2
+    assert chunks.select(F.spark_partition_id()).distinct().count() > 1
+
+
+def test_report_of_archived_pages(spark, sf0001):
+    pages = [(r["page_id"], (r["html"] or "").encode()) for r in spark.read.parquet(f"{sf0001}/pages.parquet").collect()]
+    first = {}
+    for page_id, payload in sorted(pages):
+        first.setdefault(payload, page_id)
+    expected = {}
+    for page_id, payload in pages:
+        revisit = len(payload) >= 100 and first[payload] != page_id
+        expected[page_id] = (len(payload), hashlib.sha256(payload).hexdigest(), "revisit" if revisit else "response",
+                             first[payload] if revisit else None)
+    assert {r["page_id"]: tuple(r)[1:] for r in warc.archived_pages(spark, sf0001).collect()} == expected
