@@ -10,8 +10,10 @@ comparison with the nearest standard text of the family confirms the rest.
 
 from __future__ import annotations
 
+import inspect
 import random
 import re
+from importlib import import_module
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -193,11 +195,17 @@ import value string object error type default set end none true false http https
 der die das und mit von zu den ist nicht ein eine im auf für es le la les des et en un une du que est pour dans por el los las con
 una se del al para no""".split()
 SCRAMBLED = 3000
+#: Modules of Python's standard library whose documentation and source are text without notices.
+WRITTEN_MODULES = ("pydoc_data.topics", "email.message", "http.cookiejar", "json.decoder", "unittest.case", "logging.config",
+                   "xml.dom.minidom", "urllib.request", "asyncio.streams", "importlib.metadata", "concurrent.futures.thread")
+WRITTEN = 8000
 VARIANTS = 8
 MISSED_SHARE = 0.02
 MIN_LIKENESS = 0.7
 #: Text that is less like any standard text than this is no notice, whatever its words.
 LEAST_LIKENESS = 0.3
+#: How sure it must be that a text is a notice if no standard text confirms it.
+SURE_NOTICE = 0.95
 #: Words of a piece of a licence text, as a broken line has them.
 PIECE = 12
 #: Words of half a passage. A passage shares each half with a neighbour, so no notice of this length is cut in two.
@@ -215,8 +223,18 @@ def notice_words(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), "")
 
 
+def written_lines(n: int = WRITTEN) -> list[str]:
+    """Up to ``n`` lines of prose, tables and code, drawn evenly; lines that speak of rights are left out."""
+    texts = []
+    for name in WRITTEN_MODULES:
+        module = import_module(name)
+        texts += module.topics.values() if hasattr(module, "topics") else [inspect.getsource(module)]
+    lines = sorted({line.strip() for text in texts for line in text.split("\n") if not re.search("licen[cs]|copyright|rights", line, re.I)})
+    return random.Random(0).sample(lines, min(n, len(lines)))
+
+
 def training_notices(spark: SparkSession, variants: int = VARIANTS) -> DataFrame:
-    """Standard texts, their pieces, and other sentences, each in ``variants`` versions; and everyday words in random order.
+    """Standard texts, their pieces, and other sentences, each in ``variants`` versions; everyday words in random order; and lines of documentation and code.
 
     All versions but the first lack about an eighth of their words. Words with
     digits stay, because only they tell the versions of a licence apart.
@@ -233,7 +251,8 @@ def training_notices(spark: SparkSession, variants: int = VARIANTS) -> DataFrame
     draw, weights = random.Random(0), [1 / (10 + rank) for rank in range(len(EVERYDAY))]
     scrambled = [(len(NAMES), " ".join(draw.choices(EVERYDAY, weights, k=draw.randint(1, 2 * HALF_PASSAGE))), at % variants)
                  for at in range(SCRAMBLED)]
-    version = version.union(spark.createDataFrame(scrambled, "label int, text string, version int"))
+    written = [(len(NAMES), line, at % variants) for at, line in enumerate(written_lines())]
+    version = version.union(spark.createDataFrame(scrambled + written, "label int, text string, version int"))
     kept = F.filter(notice_words(F.col("text")), lambda word: (F.col("version") == 0) | word.rlike(r"\d") | (
         F.pmod(F.xxhash64(word, "version"), F.lit(8)) != 0))
     return version.select("label", "version", kept.alias("words")).coalesce(1)
@@ -275,12 +294,14 @@ def passages(text: Column) -> Column:
 def likeness(grams: Column, family: Column) -> Column:
     """How much of the nearest standard text of ``family`` (its position) a passage contains, or the other way round.
 
-    Both are compared by their words and pairs of neighbours. A passage of fewer
+    Both are compared by their words and pairs of neighbours; numbers and single
+    letters alone, of which code is full, don't count. A passage of fewer
     than five words must contain the standard text, since it is part of too many.
     """
     def parts(text: str) -> str:
         words = re.findall(r"[^\W_]+", text.lower())
-        return "|".join(sorted({*words, *(" ".join(pair) for pair in zip(words, words[1:], strict=False))}))
+        grams = {*words, *(" ".join(pair) for pair in zip(words, words[1:], strict=False))}
+        return "|".join(sorted(gram for gram in grams if re.search(r"[^\W\d_]{2}", gram)))
 
     standard = F.array(*[F.lit("\n".join(map(parts, texts))) for texts in standard_texts().values()])
 
@@ -291,7 +312,7 @@ def likeness(grams: Column, family: Column) -> Column:
                 F.least(F.size(text), F.size(own)))
         return F.array_max(F.transform(F.split(F.get(standard, family), "\n"), share))
 
-    return bind(F.array_distinct(grams), nearest)
+    return bind(F.filter(F.array_distinct(grams), lambda gram: gram.rlike(r"\p{L}{2}")), nearest)
 
 
 def license_paragraphs(docs: DataFrame, model: PipelineModel, bar: float) -> DataFrame:
@@ -309,15 +330,16 @@ def license_paragraphs(docs: DataFrame, model: PipelineModel, bar: float) -> Dat
     read = lines.select("doc_id", "row", "paragraph", F.explode(passages(F.col("line"))).alias("text"))
     vocabulary, notice, family_model = model.stages
     counted = vocabulary.transform(with_pairs(read.withColumn("words", notice_words(F.col("text")))))
-    found = notice.transform(counted).where("is_notice = 1").drop("notice_chances", "notice_raw", "is_notice")
+    found = notice.transform(counted).where("is_notice = 1").withColumn(
+        "notice_chance", F.get(vector_to_array("notice_chances"), F.lit(1))).drop("notice_chances", "notice_raw", "is_notice")
     named = family_model.transform(found).select(
-        "doc_id", "row", "paragraph", "text", "grams", F.array_max(vector_to_array("probability")).alias("probability"),
+        "doc_id", "row", "paragraph", "text", "grams", "notice_chance", F.array_max(vector_to_array("probability")).alias("probability"),
         F.col("prediction").cast("int").alias("best"))
     compared = named.withColumn("likeness", likeness(F.col("grams"), F.col("best"))).where(
         F.col("likeness") >= LEAST_LIKENESS)
     family = F.get(F.array(*map(F.lit, NAMES)), F.col("best"))
     sure = (F.col("probability") >= bar) & (F.col("likeness") >= MIN_LIKENESS) & (family != UNKNOWN)
-    judged = compared.withColumn("confirmed", sure).withColumn("family", F.when(sure, family).otherwise(UNKNOWN))
+    judged = compared.withColumn("confirmed", sure).where(F.col("confirmed") | (F.col("notice_chance") >= SURE_NOTICE)).withColumn("family", F.when(sure, family).otherwise(UNKNOWN))
     paragraph = Window.partitionBy("row", "paragraph")
     surest = F.row_number().over(Window.partitionBy("row", "paragraph", "family").orderBy(F.desc("probability"), "text"))
     return judged.select("*", surest.alias("place"), F.max("confirmed").over(paragraph).alias("any_confirmed")).where(

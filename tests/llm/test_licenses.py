@@ -1,5 +1,12 @@
 from __future__ import annotations
 
+import argparse
+import inspect
+import re
+import statistics
+import tarfile
+import textwrap
+
 import pytest
 
 from quarry.llm import licenses
@@ -47,3 +54,13 @@ def test_lines_of_headers_and_licence_texts(spark, model):
              "MIT License", "Permission is hereby granted, free of charge, to any person obtaining a copy",
              "the Free Software Foundation, either version 3 of the License, or", "SPDX-License-Identifier: GPL-2.0-only"]
     assert families(spark, model, texts) == [["GPL"], ["Apache-2.0"], ["MIT"], ["MIT"], ["GPL-3.0"], ["GPL-2.0"]]
+
+
+def test_code_and_prose_hold_no_notices(spark, model):
+    modules = [textwrap, tarfile, statistics, argparse]  # none that the model learns from
+    # The head of a module may be a real notice.
+    lines = [line for module in modules for line in inspect.getsource(module).partition("\nimport ")[2].split("\n")
+             if not re.search("licen|copyright|rights|permission|software|warrant|liab", line, re.I)]
+    docs = spark.createDataFrame([(1, "\n".join(lines))], "doc_id long, text string")
+    assert len(lines) > 7000
+    assert licenses.license_paragraphs(docs, *model).count() <= 1
