@@ -25,7 +25,7 @@ from quarry.session import checkpoint_root
 LETTERS = "A-Za-zÀ-ÿ"
 BLANKED = bytes(code if 65 <= code <= 90 or 97 <= code <= 122 or code >= 0xC0 else 32 for code in range(256))
 RARE_GRAMS = 3  # for bigrams and one edit: one more than the grams that an edit can spoil
-HELD_WORDS = 500_000
+HELD_WORDS = 100_000
 KEYS = "held array<long>, sought array<long>, letters long"
 
 
