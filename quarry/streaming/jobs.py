@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from quarry.functions.numeric import exact_cost
 from quarry.functions.text import split_single_space
 from quarry.functions.time import utc_day
 from quarry.operators import relational as rel
@@ -169,6 +170,35 @@ def stream_daily_spend(spark: SparkSession, invoices: DataFrame, paths: StreamPa
     return read_published(spark, paths, name)
 
 
+def spend_leaders(spark: SparkSession, invoices: DataFrame, paths: StreamPaths, leaders: str, k: int = 5,
+                  name: str = "customer_purchases", state_partitions: int | None = None) -> DataFrame:
+    """The ``k`` largest customer-days so far after each arrival day of an invoice stream.
+
+    Each batch should hold one arrival day. It publishes daily spend as view
+    ``name``, asks that view for its leaders and keeps the answer under
+    ``leaders``, in a partition of its own, so a repeated batch replaces it.
+    """
+    spend = invoices.groupBy(F.col("customer_id").cast("bigint").alias("customer_id"), F.window("invoice_date", rel.DAY).alias("w")).agg(
+        F.sum(exact_cost("unit_price", "quantity")).alias("total_cost"), F.max(utc_day(F.col("arrived_at"))).alias("last_arrival")).select(
+        "customer_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+        F.col("total_cost").cast("double").alias("total_cost"), "last_arrival")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        own = batch.sparkSession
+        publish(own, batch, batch_id, name, paths.table)
+        live = own.table(name)
+        day = live.agg(F.max("last_arrival")).first()[0]
+        if day is not None:
+            top_customer_days(live, k).coalesce(1).write.mode("overwrite").parquet(f"{leaders}/arrival_day={day}")
+
+    writer = (spend.writeStream.outputMode("complete").queryName(name).option("checkpointLocation", paths.checkpoint)
+              .foreachBatch(write).trigger(availableNow=True))
+    with checkpoint_settings(spark, paths.checkpoint, state_partitions):
+        drain(writer.start())
+    return spark.read.parquet(leaders).select(
+        F.col("arrival_day").cast("date").alias("arrival_day"), "rank", "customer_id", "window_start", "total_cost")
+
+
 def late_line_counts(spark: SparkSession, invoices: DataFrame, paths: StreamPaths, name: str = "late_lines",
                      state_partitions: int | None = None) -> DataFrame:
     """Running count of lines, and of lines over a day behind their invoice, per UTC day of arrival.
