@@ -136,8 +136,9 @@ def pagerank(vertices: DataFrame, edges: DataFrame, reset: float = 0.01, rounds:
     last round ranks are rescaled to sum to the vertex count.
 
     Edges are collapsed to weights m/out(u) once and kept partitioned by
-    (source, salt) in the shared checkpoint folder, so a round shuffles only
-    the rank table and the per-target partial sums. A source with more than
+    source in the shared checkpoint folder, like the ranks, so a round shuffles
+    only the per-target partial sums; if there are hot sources, by (source,
+    salt), and then the rank table is shuffled, too. A source with more than
     ``hot_fraction`` of the distinct edges (and ``min_hot_edges``) has its
     edges spread over ``salt_buckets`` salt values, and its rank row is copied
     once per salt in each round, so no task holds a hub's whole edge list.
@@ -157,9 +158,12 @@ def pagerank(vertices: DataFrame, edges: DataFrame, reset: float = 0.01, rounds:
                 max(spark.sparkContext.defaultParallelism, -(-total // 2_000_000)))
     v = vertices.select(F.col(vid).alias("id")).distinct().repartition(parts, "id").checkpoint(eager=True)
     salt = F.when(F.col("d") > threshold, F.pmod(F.xxhash64("dst"), F.lit(salt_buckets))).otherwise(F.lit(0))
+    has_hot = not deg.where(F.col("d") > threshold).isEmpty()
+    # Without hot sources the edges lie with their source's rank, which then needs no shuffle of its own.
+    by = ["src", "salt"] if has_hot else ["src"]
     w = (m.join(deg, "src").select("src", salt.cast("int").alias("salt"), "dst",
                                    (F.col("m") / F.col("out")).alias("w"))
-         .repartition(parts, "src", "salt").checkpoint(eager=True))
+         .repartition(parts, *by).checkpoint(eager=True))
     # At most 1/hot_fraction sources can pass the threshold, so this table is bounded.
     hot = F.broadcast(deg.where(F.col("d") > threshold).select("src", F.lit(True).alias("_hot")))
     # A hot source's rank row goes to every salt value, any other source's to salt 0.
@@ -167,9 +171,10 @@ def pagerank(vertices: DataFrame, edges: DataFrame, reset: float = 0.01, rounds:
                       .otherwise(F.array(F.lit(0))).cast("array<int>"))
     ranks = v.select("id", F.lit(1.0).alias("rank"))
     for i in range(1, rounds + 1):
-        salted = (ranks.withColumnRenamed("id", "src").join(hot, "src", "left")
-                  .select("src", "rank", salts.alias("salt")))
-        contrib = (w.join(salted, ["src", "salt"])
+        sources = ranks.withColumnRenamed("id", "src")
+        if has_hot:
+            sources = sources.join(hot, "src", "left").select("src", "rank", salts.alias("salt"))
+        contrib = (w.join(sources, by)
                    .groupBy(F.col("dst").alias("id"))
                    .agg(F.sum(F.col("rank") * F.col("w")).alias("s")))
         ranks = v.join(contrib, "id", "left").select(
