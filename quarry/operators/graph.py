@@ -107,6 +107,34 @@ def suggestions(vertices: DataFrame, edges: DataFrame, relationship: str, k: int
             .where(F.col("rank") <= k).select("x", "rank", "z", "via"))
 
 
+def clustering(vertices: DataFrame, edges: DataFrame, vid: str = "id") -> DataFrame:
+    """Neighbours and triangles of each vertex, and the share of its neighbours' pairs that are linked.
+
+    Direction, repeats and self-loops don't matter. Each link points from the
+    end with fewer neighbours to the other, so even a hub has only about as many
+    outgoing links as the square root of all links, and each triangle is found once,
+    from its end with the fewest neighbours.
+    """
+    checkpoint_root(vertices.sparkSession)
+    ids = vertices.select(F.col(vid).alias("id")).distinct()
+    links = member_edges(vertices, edges, vid).where("src != dst").select(
+        F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")).distinct().checkpoint()
+    degrees = links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count("*").alias("neighbours")).checkpoint()
+    a_end = degrees.select(F.col("id").alias("a"), F.struct("neighbours", "id").alias("a_end"))
+    b_end = degrees.select(F.col("id").alias("b"), F.struct("neighbours", "id").alias("b_end"))
+    pointed = links.join(a_end, "a").join(b_end, "b").select(
+        F.least("a_end", "b_end").alias("low"), F.greatest("a_end", "b_end").alias("high")).checkpoint()
+    one = pointed.select(F.col("low.id").alias("x"), F.col("high").alias("y"))
+    two = pointed.select(F.col("low.id").alias("x"), F.col("high").alias("z"))
+    closing = pointed.select(F.col("low.id").alias("y"), F.col("high.id").alias("z"))
+    triangles = (one.join(two, "x").where("y < z").select("x", F.col("y.id").alias("y"), F.col("z.id").alias("z"))
+                 .join(closing, ["y", "z"]).select(F.explode(F.array("x", "y", "z")).alias("id"))
+                 .groupBy("id").agg(F.count("*").alias("triangles")))
+    pairs = F.col("neighbours") * (F.col("neighbours") - 1) / 2
+    return (ids.join(degrees, "id", "left").join(triangles, "id", "left").fillna(0, ["neighbours", "triangles"])
+            .withColumn("clustering", F.when(F.col("neighbours") > 1, F.col("triangles") / pairs)))
+
+
 def mutual_pairs(vertices: DataFrame, edges: DataFrame, keep: Column | None = None,
                  vid: str = "id", attr: str = "age") -> DataFrame:
     """Ordered pairs (a, b) with edges both ways; matches = m(a→b)·m(b→a)."""

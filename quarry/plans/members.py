@@ -117,6 +117,11 @@ def friend_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return grouped.join(sizes, "group_id").select("member_id", "group_id", "group_size")
 
 
+def member_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How closely each member's neighbours are linked with each other, over links of any kind."""
+    return graph.clustering(vertices(spark, data_dir), edges(spark, data_dir)).withColumnRenamed("id", "member_id")
+
+
 # --- Reference SQL (DuckDB dialect) over the same tables, used by the tests -----------------------
 
 MEMBER_EDGES_SQL = """
@@ -245,3 +250,13 @@ SELECT member_id, CAST(row_number() OVER (PARTITION BY member_id ORDER BY via DE
        suggested_id, via
 FROM o QUALIFY rank <= 5
 """
+
+CLUSTERING_SQL = f"""
+WITH n AS (SELECT DISTINCT src AS a, dst AS b FROM ({MEMBER_EDGES_SQL}) WHERE src <> dst
+           UNION SELECT dst, src FROM ({MEMBER_EDGES_SQL}) WHERE src <> dst),
+     d AS (SELECT a, count(*) AS neighbours FROM n GROUP BY 1),
+     t AS (SELECT x.a, count(*) AS triangles FROM n x JOIN n y ON y.a = x.a AND x.b < y.b JOIN n z ON z.a = x.b AND z.b = y.b GROUP BY 1)
+SELECT member_id, coalesce(neighbours, 0) AS neighbours, coalesce(triangles, 0) AS triangles,
+       CASE WHEN neighbours > 1 THEN coalesce(triangles, 0) / (neighbours * (neighbours - 1) / 2) END AS clustering
+FROM (SELECT DISTINCT member_id FROM members) LEFT JOIN d ON d.a = member_id LEFT JOIN t ON t.a = member_id
+"""

@@ -9,10 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.operators import purchases, summaries
 from quarry.operators import relational as rel
 from quarry.operators.baskets import closest_items
 from quarry.sources.csv import read_csv_inferred
-from quarry.sources.parquet import write_parquet
+from quarry.sources.parquet import write_and_read_back, write_parquet
 from quarry.sources.tables import read_table
 from quarry.session import work_dir
 
@@ -85,6 +86,22 @@ def customer_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return rel.customer_rfm_scores(invoices(spark, data_dir))
 
 
+def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many customers of each month of first purchase buy again in later months."""
+    return purchases.cohort_retention(invoices(spark, data_dir))
+
+
+def returned_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cancelled products with the purchase that they undo, and how long they were kept."""
+    return purchases.returned_purchases(invoices(spark, data_dir))
+
+
+def spend_period_summaries(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Spend quantiles and customer numbers per week and month, answered from one stored summary per day."""
+    out = out_dir or work_dir(spark, "day-summaries") + "/table"
+    return summaries.period_summaries(write_and_read_back(spark, summaries.day_summaries(invoices(spark, data_dir)), out))
+
+
 def invoice_random_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """About 70 % of the invoice lines for training, the others for tests."""
     return rel.random_split(invoices(spark, data_dir))
@@ -237,3 +254,27 @@ SELECT stock_code, CAST(row_number() OVER (PARTITION BY stock_code ORDER BY over
        other_code, together, overlap
 FROM o QUALIFY rank <= 5
 """
+
+COHORT_RETENTION_SQL = """
+WITH m AS (SELECT DISTINCT customer_id, CAST(date_trunc('month', invoice_date AT TIME ZONE 'UTC') AS DATE) AS month
+           FROM invoice_lines WHERE customer_id IS NOT NULL AND NOT starts_with(invoice_no, 'C')),
+     f AS (SELECT customer_id, min(month) AS cohort_month FROM m GROUP BY 1),
+     s AS (SELECT cohort_month, count(*) AS cohort_size FROM f GROUP BY 1),
+     g AS (SELECT *, unnest(range(0, 1 + date_diff('month', cohort_month, (SELECT max(month) FROM m)))) AS months_since FROM s),
+     a AS (SELECT cohort_month, date_diff('month', cohort_month, month) AS months_since, count(*) AS active
+           FROM m JOIN f USING (customer_id) GROUP BY 1, 2)
+SELECT cohort_month, CAST(months_since AS INTEGER) AS months_since, cohort_size, coalesce(active, 0) AS active,
+       coalesce(active, 0) / cohort_size AS retention
+FROM g LEFT JOIN a USING (cohort_month, months_since)
+"""
+
+RETURNED_PURCHASES_SQL = """
+WITH r AS (SELECT DISTINCT invoice_no, customer_id, stock_code, invoice_date FROM invoice_lines
+           WHERE customer_id IS NOT NULL AND starts_with(invoice_no, 'C')),
+     p AS (SELECT customer_id, stock_code, invoice_date, min(invoice_no) AS purchase_no FROM invoice_lines
+           WHERE customer_id IS NOT NULL AND NOT starts_with(invoice_no, 'C') GROUP BY 1, 2, 3)
+SELECT r.invoice_no, r.customer_id, r.stock_code, r.invoice_date AT TIME ZONE 'UTC' AS returned_at,
+       p.invoice_date AT TIME ZONE 'UTC' AS purchased_at, p.purchase_no,
+       CAST(date_diff('day', p.invoice_date AT TIME ZONE 'UTC', r.invoice_date AT TIME ZONE 'UTC') AS INTEGER) AS days_kept
+FROM r ASOF LEFT JOIN p ON r.customer_id = p.customer_id AND r.stock_code = p.stock_code AND r.invoice_date >= p.invoice_date
+"""
