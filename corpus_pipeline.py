@@ -41,10 +41,10 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     groups = simhash.near_duplicates(docs.select(key.alias("doc_id"), "text"), shingle=3, max_bits=2)
     first = groups.where("doc_id = component_id").groupBy(F.col("doc_id").alias("row_key")).agg(
         F.count("*").alias("row_copies")).checkpoint()
-    keyed = docs.withColumn("row_key", key)
+    keyed = docs.select(key.alias("row_key"), F.struct("*").alias("document"))
     single = keyed.join(first.where("row_copies = 1"), "row_key", "left_semi")
     repeated = keyed.join(first.where("row_copies > 1"), "row_key", "left_semi").dropDuplicates(["row_key"])
-    return single.unionByName(repeated).drop("row_key")
+    return single.unionByName(repeated).select("document.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

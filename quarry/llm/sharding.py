@@ -11,10 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.session import work_dir
+from quarry.session import checkpoint_root, work_dir
 from quarry.sources.tables import read_table
 
 BUCKET_BYTES = 16 << 20
+COPIES_PER_BLOCK = 1000
 
 
 def record_bytes(text):
@@ -22,6 +23,28 @@ def record_bytes(text):
     return F.coalesce(F.octet_length(text), F.lit(0)).cast("long") + 1
 
 
+def numbered_copies(docs: DataFrame, bucket_bytes: int) -> DataFrame:
+    """``docs`` as ``record`` and ``copy``, which numbers rows that repeat so often that they'd crowd a bucket; 0 for others.
+
+    Such rows are counted instead of being sent to one task, and written out again in blocks.
+    """
+    checkpoint_root(docs.sparkSession)
+    key = F.struct("doc_id", F.xxhash64("text").alias("content"))
+    records = docs.select(F.struct("*").alias("record"), key.alias("key"))
+    crowds = docs.groupBy(key.alias("key")).agg(F.count("*").alias("n"), F.max(record_bytes(F.col("text"))).alias("size")).where(
+        F.col("n") * F.col("size") > bucket_bytes // 4).where("n > 1").select(F.xxhash64("key").alias("crowd")).checkpoint()
+    single = records.select("record", F.lit(0).cast("long").alias("copy"))
+    if crowds.isEmpty():
+        return single
+    own = F.xxhash64("key") == F.col("crowd")
+    crowds = F.broadcast(crowds)  # at most about four per bucket, each of a few bytes
+    blocks = (records.join(crowds, own, "left_semi").groupBy("record").agg(F.count("*").alias("n"))
+              .withColumn("start", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n") - 1, F.lit(COPIES_PER_BLOCK).cast("long"))))
+              .repartition("record", "start"))
+    repeated = blocks.select("record", F.explode(F.sequence("start", F.least(F.col("start") + COPIES_PER_BLOCK, "n") - 1)).alias("copy"))
+    return records.join(crowds, own, "left_anti").select("record", F.lit(0).cast("long").alias("copy")).unionByName(repeated)
+
+
 def shuffle_into_shards(docs: DataFrame, path: str, shards: int = 16, bucket_bytes: int = BUCKET_BYTES,
                         seed: int = 17) -> DataFrame:
     """Write ``docs`` in random order as ``shards`` folders under ``path`` and return them as read back.
@@ -29,13 +52,13 @@ def shuffle_into_shards(docs: DataFrame, path: str, shards: int = 16, bucket_byt
     Shards are consecutive runs of the shuffled order, so their row counts
     differ by one at most and ``slot`` numbers a shard's records from 0. All
     columns of ``docs`` must be sortable; ``shard`` and ``slot`` are replaced.
-    Repeated rows are kept. An empty table gives an empty table.
+    Repeated rows are kept and spread over buckets. An empty table gives an empty table.
     """
     docs = docs.drop("shard", "slot")
     total_bytes, total = docs.agg(F.sum(record_bytes(F.col("text"))), F.count("*")).first()
     buckets = -(-(total_bytes or 1) // bucket_bytes)
-    bucket = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(buckets))
-    scattered = docs.select(bucket.alias("bucket"), F.struct("*").alias("record"))
+    bucket = F.pmod(F.xxhash64(F.lit(seed), "record.doc_id", "record.text", "copy"), F.lit(buckets))
+    scattered = numbered_copies(docs, bucket_bytes).select(bucket.alias("bucket"), "record")
     # One row per bucket: the window and the broadcast are bounded by the number of buckets.
     earlier = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     starts = scattered.groupBy("bucket").count().select(

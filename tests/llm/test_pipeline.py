@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from quarry.sources.tables import read_table
 from tests.llm.odd_rows import no_documents, odd_documents
@@ -36,7 +38,8 @@ def test_one_row_of_each_group_stays(spark, sf0001):
     text = "The quick brown fox jumps over the lazy dog near the old river bank today."
     rows = [(5, text), (5, text), (7, text), (None, text), (None, "another text without an id"), (None, "another text without an id"),
             (None, None), (9, "something else entirely stands in this row")]
-    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("row_key", F.lit("given"))
     kept = corpus_pipeline.drop_near_copies(spark, docs, sf0001).collect()
     assert sorted((r["doc_id"] or 0, r["text"] or "") for r in kept) == [
         (0, ""), (0, "another text without an id"), (5, text), (9, "something else entirely stands in this row")]
+    assert {r["row_key"] for r in kept} == {"given"}

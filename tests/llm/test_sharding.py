@@ -2,7 +2,7 @@ from __future__ import annotations
 
 from collections import Counter
 
-from quarry.llm.sharding import shuffle_into_shards
+from quarry.llm.sharding import numbered_copies, shuffle_into_shards
 from tests.llm.odd_rows import no_documents, odd_documents
 
 
@@ -20,3 +20,14 @@ def test_shards_are_even_gapless_and_whole(spark, tmp_path):
 
 def test_no_documents(spark, tmp_path):
     assert shuffle_into_shards(no_documents(spark), str(tmp_path)).count() == 0
+
+
+def test_repeated_rows_are_spread_and_kept(spark, tmp_path):
+    rows = [(1, "copied")] * 2500 + [(None, None)] * 900 + [(i, f"text {i}") for i in range(2, 300)] + [(5, "text 5")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(7)
+    copies = Counter((r["record"]["doc_id"], r["copy"]) for r in numbered_copies(docs, 2000).collect())
+    assert all(copies[1, number] == 1 for number in range(2500)) and copies[None, 0] == 1 and copies[5, 0] == 2
+    found = shuffle_into_shards(docs, str(tmp_path), shards=4, bucket_bytes=2000).collect()
+    assert Counter((r["doc_id"], r["text"]) for r in found) == Counter(rows)
+    share = Counter(r["shard"] for r in found if r["doc_id"] == 1)
+    assert len(share) == 4 and max(share.values()) < 1000
