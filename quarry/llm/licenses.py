@@ -325,14 +325,16 @@ def license_paragraphs(docs: DataFrame, model: PipelineModel, bar: float) -> Dat
     ``unknown``. A paragraph with notices of several families has a row for each.
     Null and empty texts have no paragraphs; repeated rows are reported each.
     """
+    checkpoint_root(docs.sparkSession)
     lines = docs.select("doc_id", F.monotonically_increasing_id().alias("row"),
                         F.posexplode(F.split("text", "\n")).alias("paragraph", "line"))
     read = lines.select("doc_id", "row", "paragraph", F.explode(passages(F.col("line"))).alias("text"))
     vocabulary, notice, family_model = model.stages
     counted = vocabulary.transform(with_pairs(read.withColumn("words", notice_words(F.col("text")))))
-    found = notice.transform(counted).where("is_notice = 1").withColumn(
-        "notice_chance", F.get(vector_to_array("notice_chances"), F.lit(1))).drop("notice_chances", "notice_raw", "is_notice")
-    named = family_model.transform(found).select(
+    # Saved, so that Spark doesn't compare every paragraph with the standard texts before it is known to be a notice.
+    found = notice.transform(counted).where("is_notice = 1").select(
+        "doc_id", "row", "paragraph", "text", "grams", F.get(vector_to_array("notice_chances"), F.lit(1)).alias("notice_chance")).checkpoint()
+    named = family_model.transform(vocabulary.transform(found)).select(
         "doc_id", "row", "paragraph", "text", "grams", "notice_chance", F.array_max(vector_to_array("probability")).alias("probability"),
         F.col("prediction").cast("int").alias("best"))
     compared = named.withColumn("likeness", likeness(F.col("grams"), F.col("best"))).where(
