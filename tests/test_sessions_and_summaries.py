@@ -8,9 +8,12 @@ import math
 import random
 import tempfile
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from quarry.operators import similar
 from quarry.operators.similar import similar_documents
 from quarry.operators.summaries import day_summaries, period_summaries
 from quarry.plans import retail
@@ -107,3 +110,20 @@ def test_similar_documents_equal_comparing_all_pairs(spark, at_least):
                     expected[a, b] = (len(vectors[a].keys() & vectors[b].keys()), pytest.approx(cosine))
     table = spark.createDataFrame(list(texts.items()), "note_id long, body string")
     assert {(r["a"], r["b"]): (r["shared_words"], r["similarity"]) for r in similar_documents(table, at_least).collect()} == expected
+
+
+def test_blocks_compared_in_small_steps_find_all_pairs(monkeypatch):
+    monkeypatch.setattr(similar, "STEP", 50)
+    monkeypatch.setattr(similar, "DENSE_WORDS", 3)
+    rng = np.random.default_rng(3)
+    vectors = rng.random((40, 30)) * (rng.random((40, 30)) < np.linspace(0.9, 0.1, 30))
+    vectors[:, 0] += 0.1
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    own = [np.flatnonzero(v) for v in vectors]
+    rows = pa.table({"doc": range(40), "words": [w * 1000 for w in own], "weights": [v[w] for v, w in zip(vectors, own, strict=True)]})
+    found = [pair for step in similar.compare(similar.Block(rows[:25]), similar.Block(rows[25:]), 0.6)
+             for pair in zip(*(x.tolist() for x in step), strict=True)]
+    exact = vectors[:25] @ vectors[25:].T
+    shared = (vectors[:25] > 0).astype(int) @ (vectors[25:] > 0).T
+    assert 0 < len(found) < exact.size
+    assert sorted(found) == [(a, b, shared[a, b], pytest.approx(exact[a, b])) for a, b in np.argwhere(exact >= 0.6)]
