@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
@@ -142,32 +143,26 @@ class Encoder:
         self.split = pre_tokenizers.ByteLevel(add_prefix_space=False)
         self.same_split, self.other_split = set(map(chr, range(128))), set()
         self.known = self.lexicon.ids.astype("<i4").tobytes()
-        self.merged: dict[str, bytes] = {}
+        self.seen: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian 32-bit integers."""
         plain = [self._splits_alike(text) and not self.special.search(text) for text in texts]
         found = [split_words(text) if simple else [] for text, simple in zip(texts, plain, strict=True)]
-        ids = self._word_ids(list(set().union(*found)))
-        return [b"".join([ids[word] for word in words]) if simple else self._bytes(
-            self.tokenizer.encode(text, add_special_tokens=False).ids)
+        if len(self.seen) > MEMO_WORDS:
+            self.seen = {}
+        self._look_up(list(set().union(*found).difference(self.seen)))
+        ids = self.seen.__getitem__
+        return [b"".join(map(ids, words)) if simple else self._bytes(self.tokenizer.encode(text, add_special_tokens=False).ids)
                 for text, words, simple in zip(texts, found, plain, strict=True)]
 
-    def _word_ids(self, words: list[str]) -> dict[str, bytes]:
-        """Ids of distinct words: remembered, from the lexicon, or merged."""
-        if len(self.merged) > MEMO_WORDS:
-            self.merged = {}
-        ids = {word: self.merged[word] for word in words if word in self.merged}
-        words = [word for word in words if word not in ids]
+    def _look_up(self, words: list[str]) -> None:
+        """Remember the ids of distinct words, from the lexicon or merged."""
         ranks = self.lexicon.ranks([word.encode() for word in words])
         bounds = self.lexicon.offsets * 4
         ends = np.minimum(ranks + 1, len(bounds) - 1)
         for word, rank, begin, end in zip(words, ranks.tolist(), bounds[ranks].tolist(), bounds[ends].tolist(), strict=True):
-            if rank >= 0:
-                ids[word] = self.known[begin:end]
-            else:
-                ids[word] = self.merged[word] = self._merge(word)
-        return ids
+            self.seen[word] = self.known[begin:end] if rank >= 0 else self._merge(word)
 
     def _merge(self, word: str) -> bytes:
         written = word.encode().decode("latin-1").translate(self.letters)
@@ -175,7 +170,7 @@ class Encoder:
 
     @staticmethod
     def _bytes(ids: list[int]) -> bytes:
-        return np.array(ids, "<i4").tobytes()
+        return struct.pack(f"<{len(ids)}i", *ids)
 
     def _splits_alike(self, text: str) -> bool:
         """Whether all characters count as the same kind for :data:`WORDS` and the tokenizer.

@@ -48,3 +48,13 @@ def test_blocks_keep_every_row_in_order(monkeypatch):
 def test_an_empty_table(spark):
     docs = no_documents(spark)
     assert bpe.encode(docs, PATH, bpe.share_lexicon(docs, PATH)).count() == 0
+
+
+def test_words_are_looked_up_once(tmp_path, monkeypatch):
+    file = tmp_path / "lexicon"
+    file.write_bytes(bpe.compile_lexicon({b"the": Tokenizer.from_file(PATH).encode("the").ids}))
+    encoder, asked = bpe.Encoder(PATH, str(file)), []
+    ranks = encoder.lexicon.ranks
+    monkeypatch.setattr(encoder.lexicon, "ranks", lambda words: asked.extend(words) or ranks(words))
+    assert encoder.encode(["the stop"]) == encoder.encode(["the stop"])
+    assert sorted(asked) == [b" stop", b"the"]
