@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -56,6 +57,12 @@ def test_record_split_runs_once(spark, sf001):
     assert plan.count("split(") == 1
 
 
+def test_tokens_do_not_carry_the_array_of_their_note(spark, sf001):
+    plan = plan_of(notes.hashed_term_frequency(spark, sf001))
+    carried = re.findall(r"Arguments: posexplode\(_t#\d+\), \[(.*?)\]", plan)
+    assert carried and not [columns for columns in carried if "_t#" in columns]
+
+
 def test_idf_table_is_broadcast(spark, sf001):
     assert "BroadcastHashJoin" in plan_of(notes.tfidf(spark, sf001))
 

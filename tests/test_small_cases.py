@@ -327,3 +327,11 @@ def test_friend_groups_match_a_walk_over_the_links(spark, sf0001):
             edge = set().union(*(near[member] for member in edge)) - group
         assert all(groups[member] == (min(group), len(group)) for member in group)
         left -= group
+
+
+def test_tokens_of_missing_empty_and_repeated_notes(spark):
+    rows = [(1, "a  b"), (1, "a  b"), (1, "c"), (None, " x "), (2, ""), (3, " \t"), (4, None)]
+    tokens = text.tokenize(spark.createDataFrame(rows, "note_id long, body string"))
+    assert tokens.columns == ["note_id", "pos", "token", "n_tokens"]
+    assert sorted(map(tuple, tokens.collect()), key=str) == sorted(
+        [(1, 0, "a", 2), (1, 1, "b", 2)] * 2 + [(1, 0, "c", 1), (None, 0, "x", 1), (2, 0, "", 1), (3, 0, "", 1)], key=str)
